@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from presspanel.operators.ordinal import global_ordinal
 from presspanel.operators.scan import levels_for
 from presspanel.plans import articles as A
-from presspanel.sources.tables import EXPORT_PARAGRAPHS, read_table
+from presspanel.plans import reports as R
+from presspanel.plans import text as X
+from presspanel.session import job_dir
+from presspanel.sources import review as RV
+from presspanel.sources import store
+from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, SECTION_REVIEW,
+                                       read_table)
 
 
 class ArticleInputs:
@@ -38,8 +44,8 @@ class ArticleInputs:
     def metadata(self) -> DataFrame:
         return A.article_metadata(self.lines, self.levels)
 
-    def articles(self) -> DataFrame:
-        return A.parse_articles(self.lines, self.levels)
+    def articles(self, keep_raw: bool = False) -> DataFrame:
+        return A.parse_articles(self.lines, self.levels, keep_raw)
 
 
 def export_file_index(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +96,95 @@ def metadata_key_inventory(spark: SparkSession, root: str) -> DataFrame:
     meta = ArticleInputs(spark, root).metadata()
     return meta.groupBy("key").agg(F.count("*").alias("n_articles"),
                                    F.count_if(F.col("value").isNull()).alias("n_null"))
+
+
+def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
+    return R.duplicate_articles(ArticleInputs(spark, root).articles())
+
+
+def section_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return R.section_inventory(ArticleInputs(spark, root).articles())
+
+
+def export_section_review(spark: SparkSession, root: str) -> DataFrame:
+    """Write the inventory as a review file for hand coding and return the rows read back."""
+    inventory = R.section_inventory(ArticleInputs(spark, root).articles())
+    path = RV.write_review_table(inventory, job_dir(spark, "section_review"))
+    return RV.read_review_table(spark, path)
+
+
+def load_section_review(spark: SparkSession, root: str) -> DataFrame:
+    accepted, _rejected = RV.validate_review(read_table(spark, root, SECTION_REVIEW))
+    return accepted
+
+
+def political_totals(spark: SparkSession, root: str) -> DataFrame:
+    return R.political_totals(read_table(spark, root, SECTION_REVIEW))
+
+
+def political_share(spark: SparkSession, root: str) -> DataFrame:
+    return R.political_share(read_table(spark, root, SECTION_REVIEW))
+
+
+def political_share_by_outlet(spark: SparkSession, root: str) -> DataFrame:
+    return R.political_share_by_outlet(read_table(spark, root, SECTION_REVIEW))
+
+
+def boilerplate_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    return R.boilerplate_paragraphs(ArticleInputs(spark, root).articles())
+
+
+def search_articles(spark: SparkSession, root: str) -> DataFrame:
+    return R.search_articles(ArticleInputs(spark, root).articles())
+
+
+def articles_by_outlet_month(spark: SparkSession, root: str) -> DataFrame:
+    return R.articles_by_outlet_month(ArticleInputs(spark, root).articles())
+
+
+def unparsed_dates(spark: SparkSession, root: str) -> DataFrame:
+    return R.unparsed_dates(ArticleInputs(spark, root).articles(keep_raw=True))
+
+
+def section_layout_audit(spark: SparkSession, root: str) -> DataFrame:
+    return R.section_layout_audit(ArticleInputs(spark, root).articles(keep_raw=True))
+
+
+def political_articles(spark: SparkSession, root: str) -> DataFrame:
+    return R.political_articles(ArticleInputs(spark, root).articles(),
+                                read_table(spark, root, SECTION_REVIEW))
+
+
+def article_store(spark: SparkSession, root: str) -> DataFrame:
+    """Save the article table as a new snapshot and read the latest snapshot back."""
+    path = job_dir(spark, "articles")
+    store.write_snapshot(ArticleInputs(spark, root).articles(), path)
+    return store.read_latest(spark, path)
+
+
+def _texts(spark: SparkSession, root: str) -> DataFrame:
+    return X.prepare_text(ArticleInputs(spark, root).articles(), read_table(spark, root, OUTLET_CODES))
+
+
+def prepare_text(spark: SparkSession, root: str) -> DataFrame:
+    return _texts(spark, root)
+
+
+def article_sentences(spark: SparkSession, root: str) -> DataFrame:
+    return X.article_sentences(_texts(spark, root))
+
+
+def sentence_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    return X.sentence_frequencies(X.article_sentences(_texts(spark, root)))
+
+
+def url_sentences(spark: SparkSession, root: str) -> DataFrame:
+    return X.url_sentences(X.article_sentences(_texts(spark, root)))
+
+
+def strip_body_urls(spark: SparkSession, root: str) -> DataFrame:
+    return X.strip_body_urls(_texts(spark, root))
+
+
+def build_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return X.build_corpus(_texts(spark, root))

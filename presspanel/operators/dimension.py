@@ -1,0 +1,20 @@
+"""Broadcasting a dimension table only behind a check of its size.
+
+A lookup table such as the outlet codes is tiny today but comes from data. It
+is counted first (one cheap job over a small table); only at or below
+``max_rows`` is it marked for broadcast, otherwise the join stays a shuffle
+join and adaptive execution decides at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -262,29 +262,32 @@ def metadata_columns(metadata: DataFrame) -> DataFrame:
     )
 
 
-def parse_articles(lines: DataFrame, levels: int = 1) -> DataFrame:
+def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False) -> DataFrame:
     """Typed article table: header, metadata, parsed section and body.
 
     An article needs a three-line header, at least one metadata field and a
     body line. Header and body come from one aggregate over the lines; the
-    metadata aggregate is joined on the same key without another shuffle of
-    the lines.
+    metadata aggregate is joined on the same key. With ``keep_raw`` the
+    unparsed ``date_line``, ``raw_section`` and ``raw_load_date`` texts and the
+    ``has_section`` flag are
+    kept for audits.
     """
-    body_cond = (F.col("tx_type") == "body") & (F.col("text") != PAGE_PDF_MARKER)
     core = (lines.groupBy("file_name", "art_no")
             .agg(*_title_aggs(), _body_text(_BODY_SQL).alias("text"),
-                 F.count_if(body_cond).alias("n_body"))
+                 F.count_if(F.expr(_BODY_SQL)).alias("n_body"))
             .filter((F.col("n_header_lines") == 3) & (F.col("n_body") > 0)))
     meta = metadata_columns(article_metadata(lines, levels))
     joined = core.join(meta, ["file_name", "art_no"])
-    sec = F.col("m_section")
-    parts = [F.when(F.col("has_section"), c) for c in section_parts(sec)]
+    parts = [F.when(F.col("has_section"), c) for c in section_parts(F.col("m_section"))]
     names = ["section", "subsection", "page_section_prefix", "page", "issue"]
+    raw = ([F.col("date_line"), F.col("has_section"),
+            F.when(F.col("has_section"), F.col("m_section")).alias("raw_section"),
+            F.col("m_load_date").alias("raw_load_date")] if keep_raw else [])
     return joined.select(
         "file_name", "art_no", "title", "publication", parse_german_date("date_line").alias("date"),
         *[p.alias(n) for p, n in zip(parts, names)],
         leading_int("m_length").alias("length"),
         parse_load_date("m_load_date").alias("load_date"),
         F.col("m_byline").alias("byline"), F.col("m_highlight").alias("highlight"),
-        "text", "meta",
+        "text", "meta", *raw,
     )
