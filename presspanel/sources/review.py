@@ -21,8 +21,7 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("pol", T.IntegerType()),
 ])
 
-CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"',
-               "emptyValue": '""', "lineSep": "\n"}
+CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
 def write_review_table(inventory: DataFrame, path: str) -> str:
@@ -34,7 +33,8 @@ def write_review_table(inventory: DataFrame, path: str) -> str:
     out = inventory.select(*[F.col(f.name).cast(f.dataType) if f.name != "pol"
                              else F.lit(None).cast(f.dataType).alias("pol")
                              for f in REVIEW_SCHEMA.fields])
-    out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    (out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("emptyValue", '""').csv(path))
     return path
 
 
