@@ -29,9 +29,9 @@ class ArticleInputs:
     Spark can reuse exchanges between branches of one query.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, raw: DataFrame | None = None):
         self.spark = spark
-        self.raw = read_table(spark, root, EXPORT_PARAGRAPHS)
+        self.raw = raw if raw is not None else read_table(spark, root, EXPORT_PARAGRAPHS)
         self.levels = levels_for(A.export_rows(self.raw).select("para_no"), "para_no")
         self.clean = A.clean_paragraphs(self.raw, self.levels)
         self.segments = A.segment_paragraphs(self.clean, self.levels)
@@ -188,3 +188,18 @@ def strip_body_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def build_corpus(spark: SparkSession, root: str) -> DataFrame:
     return X.build_corpus(_texts(spark, root))
+
+
+def incremental_article_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the export paragraphs into an upserted article table and return the table.
+
+    The paragraph table is read as a file stream; after all available input
+    is processed the current article table is read back from storage.
+    """
+    from presspanel.streaming.ingest import paragraph_stream, start_ingest
+
+    schema = read_table(spark, root, EXPORT_PARAGRAPHS).schema
+    stream = paragraph_stream(spark, root, schema, file_pattern=f"{EXPORT_PARAGRAPHS}.parquet")
+    query, job = start_ingest(spark, stream, job_dir(spark, "ingest"))
+    query.awaitTermination()
+    return job.current_articles()
