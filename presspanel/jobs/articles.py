@@ -18,7 +18,10 @@ from presspanel.session import job_dir
 from presspanel.sources import review as RV
 from presspanel.sources import store
 from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, SECTION_REVIEW,
-                                       read_table)
+                                       read_table, table_path, table_version)
+
+# Block levels of the paragraph scans per table version (see ArticleInputs).
+_LEVELS: dict[tuple, int] = {}
 
 
 class ArticleInputs:
@@ -32,11 +35,20 @@ class ArticleInputs:
     def __init__(self, spark: SparkSession, root: str | None = None, raw: DataFrame | None = None):
         self.spark = spark
         self.raw = raw if raw is not None else read_table(spark, root, EXPORT_PARAGRAPHS)
-        self.levels = levels_for(A.export_rows(self.raw).select("para_no"), "para_no")
+        self.levels = self._levels(root) if raw is None else self._measure()
         self.clean = A.clean_paragraphs(self.raw, self.levels)
         self.segments = A.segment_paragraphs(self.clean, self.levels)
         self.lines = A.article_lines_from_segments(self.segments, self.levels)
 
+    def _measure(self) -> int:
+        return levels_for(A.export_rows(self.raw).select("para_no"), "para_no")
+
+    def _levels(self, root: str) -> int:
+        version = table_version(self.spark, table_path(root, EXPORT_PARAGRAPHS))
+        if version not in _LEVELS:
+            _LEVELS[version] = self._measure()
+        return _LEVELS[version]
+
     def file_order(self) -> DataFrame:
         files = A.export_rows(self.raw).select("file_name").distinct()
         return global_ordinal(files, ["file_name"], "file_ord")

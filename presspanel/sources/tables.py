@@ -31,3 +31,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily read table ``name`` below ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Identity of the current content of a table: total bytes, file count and change time.
+
+    Reads only file-system metadata (no data), so facts measured once on a
+    table (such as the span of its paragraph numbers) can be reused until it
+    changes.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jpath)
+    changed = fs.getFileStatus(jpath).getModificationTime()
+    return (path, summary.getLength(), summary.getFileCount(), changed)
