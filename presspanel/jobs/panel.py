@@ -53,6 +53,16 @@ def field_periods(spark: SparkSession, root: str) -> DataFrame:
     return P.field_periods(read_waves(spark, root))
 
 
+def join_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Wide panel: the natural full join of the five waves on their shared columns."""
+    return P.join_waves(read_waves(spark, root))
+
+
+def join_waves_by_respondent(spark: SparkSession, root: str) -> DataFrame:
+    """Wide panel: the full join of the five waves on the respondent id only."""
+    return P.join_waves_by_respondent(read_waves(spark, root))
+
+
 def panel_to_long(spark: SparkSession, root: str) -> DataFrame:
     return _long(spark, root)
 

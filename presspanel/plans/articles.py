@@ -199,6 +199,12 @@ def article_body(lines: DataFrame) -> DataFrame:
             .agg(_body_text("true").alias("text"), F.count("*").cast("int").alias("n_paragraphs")))
 
 
+def _field_key_value(ftext: Column) -> tuple[Column, Column]:
+    """Key (cleaned text before the first ':') and value (squished rest, null without ':')."""
+    parts = F.split(ftext, ":", 2)
+    return clean_key(F.get(parts, 0)), F.when(ftext.contains(":"), squish(F.get(parts, 1)))
+
+
 def metadata_fields(lines: DataFrame, levels: int = 1) -> DataFrame:
     """Meta lines to fields: a line with ':' opens one, others continue the last one.
 
@@ -210,11 +216,8 @@ def metadata_fields(lines: DataFrame, levels: int = 1) -> DataFrame:
     numbered = running_totals(meta, _BY, "para_no", {"field": ("sum", opens)}, levels=levels)
     fields = (numbered.groupBy("file_name", "art_no", "field")
               .agg(ordered_concat("text", "'; '", "line_no").alias("ftext")))
-    parts = F.split(F.col("ftext"), ":", 2)
-    has_colon = F.col("ftext").contains(":")
-    return fields.select("file_name", "art_no", "field",
-                         clean_key(F.get(parts, 0)).alias("key"),
-                         F.when(has_colon, squish(F.get(parts, 1))).alias("value"))
+    key, value = _field_key_value(F.col("ftext"))
+    return fields.select("file_name", "art_no", "field", key.alias("key"), value.alias("value"))
 
 
 def article_metadata(lines: DataFrame, levels: int = 1) -> DataFrame:
@@ -249,35 +252,53 @@ def split_section(metadata: DataFrame) -> DataFrame:
     return sec.select("file_name", "art_no", *section_parts(F.col("value")))
 
 
-def metadata_columns(metadata: DataFrame) -> DataFrame:
-    """One row per article: named keys as columns, the other keys in a sorted map."""
-    def value_of(key: str) -> Column:
-        return F.max(F.when(F.col("key") == key, F.col("value")))
-
-    others = F.when(~F.col("key").isin(*NAMED_KEYS), F.struct("key", "value"))
-    return metadata.groupBy("file_name", "art_no").agg(
-        F.bool_or(F.col("key") == "section").alias("has_section"),
-        *[value_of(k).alias(f"m_{k}") for k in NAMED_KEYS],
-        F.map_from_entries(F.array_sort(F.collect_list(others))).alias("meta"),
-    )
-
-
 def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False) -> DataFrame:
     """Typed article table: header, metadata, parsed section and body.
 
     An article needs a three-line header, at least one metadata field and a
-    body line. Header and body come from one aggregate over the lines; the
-    metadata aggregate is joined on the same key. With ``keep_raw`` the
-    unparsed ``date_line``, ``raw_section`` and ``raw_load_date`` texts and the
-    ``has_section`` flag are
-    kept for audits.
+    body line. The lines are read once, without a fork or a join: one more
+    running total numbers the metadata fields, then three stacked aggregates
+    build (1) one row per field plus one row with header and body, (2) one
+    row per metadata key with repeated keys joined in order, and (3) one row
+    per article. All three are keyed by ``(file_name, art_no, ...)``, which the
+    per-file partitioning of the lines already satisfies, so no aggregate adds
+    a shuffle. With ``keep_raw`` the unparsed ``date_line``, ``raw_section``
+    and ``raw_load_date`` texts and the ``has_section`` flag are kept for audits.
     """
-    core = (lines.groupBy("file_name", "art_no")
-            .agg(*_title_aggs(), _body_text(_BODY_SQL).alias("text"),
-                 F.count_if(F.expr(_BODY_SQL)).alias("n_body"))
-            .filter((F.col("n_header_lines") == 3) & (F.col("n_body") > 0)))
-    meta = metadata_columns(article_metadata(lines, levels))
-    joined = core.join(meta, ["file_name", "art_no"])
+    is_meta = F.col("tx_type") == "meta"
+    numbered = running_totals(lines, _BY, "para_no", {
+        "__field": ("sum", (is_meta & F.col("text").contains(":")).cast("int")),
+    }, levels=levels)
+    group = F.when(is_meta, F.col("__field")).otherwise(F.lit(-1)).alias("__g")
+    fields = numbered.groupBy("file_name", "art_no", group).agg(
+        *_title_aggs(), _body_text(_BODY_SQL).alias("text"),
+        F.count_if(F.expr(_BODY_SQL)).alias("n_body"),
+        ordered_concat("CASE WHEN tx_type = 'meta' THEN text END", "'; '", "line_no").alias("__ftext"))
+    key, value = _field_key_value(F.col("__ftext"))
+    core_cols = ["n_header_lines", "title", "publication", "date_line", "text", "n_body"]
+    # The header-and-body row has a null key; every metadata field has a key.
+    keyed = fields.select("file_name", "art_no", "__g", *core_cols,
+                          F.when(F.col("__g") >= 0, key).alias("key"),
+                          F.when(F.col("__g") >= 0, value).alias("value"))
+    per_key = keyed.groupBy("file_name", "art_no", "key").agg(
+        *[F.max(c).alias(c) for c in core_cols],
+        ordered_concat("value", "'; '", "__g").alias("value"))
+
+    def core(c: str) -> Column:
+        return F.max(F.when(F.col("key").isNull(), F.col(c))).alias(c)
+
+    def value_of(k: str) -> Column:
+        return F.max(F.when(F.col("key") == k, F.col("value"))).alias(f"m_{k}")
+
+    others = F.when(F.col("key").isNotNull() & ~F.col("key").isin(*NAMED_KEYS),
+                    F.struct("key", "value"))
+    joined = (per_key.groupBy("file_name", "art_no").agg(
+        *[core(c) for c in core_cols],
+        F.count_if(F.col("key").isNotNull()).alias("n_fields"),
+        F.bool_or(F.col("key") == "section").alias("has_section"),
+        *[value_of(k) for k in NAMED_KEYS],
+        F.map_from_entries(F.array_sort(F.collect_list(others))).alias("meta"))
+        .filter((F.col("n_header_lines") == 3) & (F.col("n_body") > 0) & (F.col("n_fields") > 0)))
     parts = [F.when(F.col("has_section"), c) for c in section_parts(F.col("m_section"))]
     names = ["section", "subsection", "page_section_prefix", "page", "issue"]
     raw = ([F.col("date_line"), F.col("has_section"),
