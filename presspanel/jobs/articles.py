@@ -28,23 +28,27 @@ class ArticleInputs:
     """The paragraph source of one run and the plans derived from it.
 
     ``levels`` (block levels of the per-file scans) is measured once from the
-    paragraph numbers; plans built from one instance share their subtrees, so
-    Spark can reuse exchanges between branches of one query.
+    paragraph numbers; ``bits`` sets the block size (``2**bits`` paragraph
+    numbers, default :data:`presspanel.operators.scan.DEFAULT_BITS`). Plans
+    built from one instance share their subtrees, so Spark can reuse
+    exchanges between branches of one query.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, raw: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, raw: DataFrame | None = None,
+                 bits: int | None = None):
         self.spark = spark
+        self.bits = bits
         self.raw = raw if raw is not None else read_table(spark, root, EXPORT_PARAGRAPHS)
         self.levels = self._levels(root) if raw is None else self._measure()
-        self.clean = A.clean_paragraphs(self.raw, self.levels)
-        self.segments = A.segment_paragraphs(self.clean, self.levels)
-        self.lines = A.article_lines_from_segments(self.segments, self.levels)
+        self.clean = A.clean_paragraphs(self.raw, self.levels, bits)
+        self.segments = A.segment_paragraphs(self.clean, self.levels, bits)
+        self.lines = A.article_lines_from_segments(self.segments, self.levels, bits)
 
     def _measure(self) -> int:
-        return levels_for(A.export_rows(self.raw).select("para_no"), "para_no")
+        return levels_for(A.export_rows(self.raw).select("para_no"), "para_no", self.bits)
 
     def _levels(self, root: str) -> int:
-        version = table_version(self.spark, table_path(root, EXPORT_PARAGRAPHS))
+        version = (table_version(self.spark, table_path(root, EXPORT_PARAGRAPHS)), self.bits)
         if version not in _LEVELS:
             _LEVELS[version] = self._measure()
         return _LEVELS[version]
@@ -54,10 +58,10 @@ class ArticleInputs:
         return global_ordinal(files, ["file_name"], "file_ord")
 
     def metadata(self) -> DataFrame:
-        return A.article_metadata(self.lines, self.levels)
+        return A.article_metadata(self.lines, self.levels, self.bits)
 
     def articles(self, keep_raw: bool = False) -> DataFrame:
-        return A.parse_articles(self.lines, self.levels, keep_raw)
+        return A.parse_articles(self.lines, self.levels, keep_raw, self.bits)
 
 
 def export_file_index(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def export_file_index(raw: DataFrame, file_order: DataFrame) -> DataFrame:
     return counts.join(file_order, "file_name").select("file_name", "file_ord", "n_paragraphs")
 
 
-def clean_paragraphs(raw: DataFrame, levels: int = 1) -> DataFrame:
+def clean_paragraphs(raw: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """Ordered, de-duplicated, non-blank paragraphs of the read export files.
 
     Rows repeating ``(file_name, para_no)`` are one paragraph: the one with the
@@ -62,15 +62,15 @@ def clean_paragraphs(raw: DataFrame, levels: int = 1) -> DataFrame:
     all scans share one shuffle.
     """
     rows = scan_partitioned(export_rows(raw).select("file_name", "para_no", "content_type", "text"),
-                            _BY, "para_no", levels)
-    first = Window.partitionBy(*_BY, *block_key("para_no", levels), "para_no").orderBy(
+                            _BY, "para_no", levels, bits)
+    first = Window.partitionBy(*_BY, *block_key("para_no", levels, bits), "para_no").orderBy(
         F.col("text").asc_nulls_last(), F.col("content_type").asc_nulls_last())
     return (rows.withColumn("__pick", F.row_number().over(first))
             .filter((F.col("__pick") == 1) & has_visible_text("text"))
             .drop("__pick"))
 
 
-def segment_paragraphs(clean: DataFrame, levels: int = 1) -> DataFrame:
+def segment_paragraphs(clean: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """Number articles per file and tag each line, before articles are dropped.
 
     Adds ``art_no`` (earlier ``End of Document`` lines of the file), ``kept``
@@ -84,12 +84,12 @@ def segment_paragraphs(clean: DataFrame, levels: int = 1) -> DataFrame:
     df = running_totals(df, _BY, "para_no", {
         "__n_end": ("sum", F.col("__end")),
         "__n_kept": ("sum", F.col("kept").cast("int")),
-    }, levels=levels)
+    }, levels=levels, bits=bits)
     df = df.withColumn("art_no", (F.col("__n_end") - F.col("__end")).cast("long"))
     # Kept lines before this article: the kept count at the last delimiter so far.
     df = running_totals(df, _BY, "para_no", {
         "__base": ("max", F.when(F.col("__end") == 1, F.col("__n_kept"))),
-    }, levels=levels)
+    }, levels=levels, bits=bits)
     r = F.col("__n_kept") - F.coalesce(F.col("__base"), F.lit(0))
     tag = (F.when(~F.col("kept"), F.lit(None).cast("string"))
            .when(r == 1, "title").when(r == 4, "meta")
@@ -100,12 +100,13 @@ def segment_paragraphs(clean: DataFrame, levels: int = 1) -> DataFrame:
     # line of every article is tagged, so the fill never crosses articles.
     df = running_totals(df, _BY, "para_no", {
         "__last": ("max", F.when(F.col("__tag").isNotNull(), F.struct("para_no", "__tag"))),
-    }, levels=levels)
+    }, levels=levels, bits=bits)
     df = df.withColumn("tx_type", F.when(F.col("kept"), F.col("__last.__tag")))
     return df.drop("__n_kept", "__base", "__tag", "__last")
 
 
-def article_lines_from_segments(seg: DataFrame, levels: int = 1) -> DataFrame:
+def article_lines_from_segments(seg: DataFrame, levels: int = 1,
+                                bits: int | None = None) -> DataFrame:
     """Keep articles with a body, drop block headings, graphics and the fourth line.
 
     Returns ``file_name, art_no, line_no, para_no, tx_type, text``; ``line_no``
@@ -113,27 +114,27 @@ def article_lines_from_segments(seg: DataFrame, levels: int = 1) -> DataFrame:
     """
     body_art = F.when(F.col("kept") & (F.col("tx_type") == "body"), F.col("art_no"))
     # Does the article have a body line at or before / at or after this row?
-    df = running_totals(seg, _BY, "para_no", {"__fwd": ("max", body_art)}, levels=levels)
-    df = running_totals(df, _BY, "para_no", {"__bwd": ("min", body_art)}, levels=levels,
+    df = running_totals(seg, _BY, "para_no", {"__fwd": ("max", body_art)}, levels=levels, bits=bits)
+    df = running_totals(df, _BY, "para_no", {"__bwd": ("min", body_art)}, levels=levels, bits=bits,
                         descending=True)
     has_body = (F.col("__fwd") == F.col("art_no")) | (F.col("__bwd") == F.col("art_no"))
     remaining = (F.col("kept") & F.coalesce(has_body, F.lit(False))
                  & ~F.col("text").isin(*BLOCK_HEADINGS) & (F.col("tx_type") != "graphic"))
     df = df.withColumn("__rem", remaining)
     df = running_totals(df, _BY, "para_no", {"__c": ("sum", F.col("__rem").cast("int"))},
-                        levels=levels)
+                        levels=levels, bits=bits)
     df = running_totals(df, _BY, "para_no", {
         "__cbase": ("max", F.when(F.col("__end") == 1, F.col("__c"))),
-    }, levels=levels)
+    }, levels=levels, bits=bits)
     rr = F.col("__c") - F.coalesce(F.col("__cbase"), F.lit(0))
     df = df.withColumn("__rr", rr).filter(F.col("__rem") & (F.col("__rr") != 4))
     line_no = F.when(F.col("__rr") > 4, F.col("__rr") - 1).otherwise(F.col("__rr")).cast("int")
     return df.select("file_name", "art_no", line_no.alias("line_no"), "para_no", "tx_type", "text")
 
 
-def article_lines(clean: DataFrame, levels: int = 1) -> DataFrame:
+def article_lines(clean: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """Paragraphs to tagged article lines (see :func:`article_lines_from_segments`)."""
-    return article_lines_from_segments(segment_paragraphs(clean, levels), levels)
+    return article_lines_from_segments(segment_paragraphs(clean, levels, bits), levels, bits)
 
 
 def article_segments(seg: DataFrame, file_order: DataFrame, levels_files: int = 1) -> DataFrame:
@@ -205,7 +206,7 @@ def _field_key_value(ftext: Column) -> tuple[Column, Column]:
     return clean_key(F.get(parts, 0)), F.when(ftext.contains(":"), squish(F.get(parts, 1)))
 
 
-def metadata_fields(lines: DataFrame, levels: int = 1) -> DataFrame:
+def metadata_fields(lines: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """Meta lines to fields: a line with ':' opens one, others continue the last one.
 
     Returns ``file_name, art_no, field, key, value``; ``field`` orders the
@@ -213,16 +214,17 @@ def metadata_fields(lines: DataFrame, levels: int = 1) -> DataFrame:
     """
     meta = lines.filter(F.col("tx_type") == "meta")
     opens = F.col("text").contains(":").cast("int")
-    numbered = running_totals(meta, _BY, "para_no", {"field": ("sum", opens)}, levels=levels)
+    numbered = running_totals(meta, _BY, "para_no", {"field": ("sum", opens)},
+                              levels=levels, bits=bits)
     fields = (numbered.groupBy("file_name", "art_no", "field")
               .agg(ordered_concat("text", "'; '", "line_no").alias("ftext")))
     key, value = _field_key_value(F.col("ftext"))
     return fields.select("file_name", "art_no", "field", key.alias("key"), value.alias("value"))
 
 
-def article_metadata(lines: DataFrame, levels: int = 1) -> DataFrame:
+def article_metadata(lines: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """One row per article and cleaned key; repeated keys join their values with '; '."""
-    fields = metadata_fields(lines, levels)
+    fields = metadata_fields(lines, levels, bits)
     return (fields.groupBy("file_name", "art_no", "key")
             .agg(ordered_concat("value", "'; '", "field").alias("value")))
 
@@ -252,7 +254,8 @@ def split_section(metadata: DataFrame) -> DataFrame:
     return sec.select("file_name", "art_no", *section_parts(F.col("value")))
 
 
-def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False) -> DataFrame:
+def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False,
+                   bits: int | None = None) -> DataFrame:
     """Typed article table: header, metadata, parsed section and body.
 
     An article needs a three-line header, at least one metadata field and a
@@ -268,7 +271,7 @@ def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False) ->
     is_meta = F.col("tx_type") == "meta"
     numbered = running_totals(lines, _BY, "para_no", {
         "__field": ("sum", (is_meta & F.col("text").contains(":")).cast("int")),
-    }, levels=levels)
+    }, levels=levels, bits=bits)
     group = F.when(is_meta, F.col("__field")).otherwise(F.lit(-1)).alias("__g")
     fields = numbered.groupBy("file_name", "art_no", group).agg(
         *_title_aggs(), _body_text(_BODY_SQL).alias("text"),
