@@ -42,7 +42,8 @@ class ArticleInputs:
         self.levels = self._levels(root) if raw is None else self._measure()
         self.clean = A.clean_paragraphs(self.raw, self.levels, bits)
         self.segments = A.segment_paragraphs(self.clean, self.levels, bits)
-        self.lines = A.article_lines_from_segments(self.segments, self.levels, bits)
+        self.lines = A.article_lines_from_segments(self.segments, self.levels, bits,
+                                                   texts=self.clean)
 
     def _measure(self) -> int:
         return levels_for(A.export_rows(self.raw).select("para_no"), "para_no", self.bits)
@@ -58,10 +59,10 @@ class ArticleInputs:
         return global_ordinal(files, ["file_name"], "file_ord")
 
     def metadata(self) -> DataFrame:
-        return A.article_metadata(self.lines, self.levels, self.bits)
+        return A.article_metadata(self.lines)
 
     def articles(self, keep_raw: bool = False) -> DataFrame:
-        return A.parse_articles(self.lines, self.levels, keep_raw, self.bits)
+        return A.parse_articles(self.lines, keep_raw)
 
 
 def export_file_index(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +75,7 @@ def clean_paragraphs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ArticleInputs(spark, root).lines
+    return ArticleInputs(spark, root).lines.select(*A.LINE_COLUMNS)
 
 
 def article_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -70,17 +70,30 @@ def clean_paragraphs(raw: DataFrame, levels: int = 1, bits: int | None = None) -
             .drop("__pick"))
 
 
+#: Texts the segmentation looks at; every other line is ordinary content.
+_MARKERS = (END_OF_DOCUMENT, PDF_LINK, *BLOCK_HEADINGS)
+
+
 def segment_paragraphs(clean: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """Number articles per file and tag each line, before articles are dropped.
 
     Adds ``art_no`` (earlier ``End of Document`` lines of the file), ``kept``
     (not a delimiter or PDF-link line), ``r`` (position among the article's
     kept lines) and ``tx_type`` (title, meta, body or graphic, filled down).
+    The scans only read ``__mark`` (the text of a marker line, else null) and
+    ``__colon`` (the text has a ':'). With more than one block level every
+    scan is written to the shared folder, so the rows are narrowed to these
+    flags first; the text is joined back once the lines are known
+    (:func:`article_lines_from_segments`).
     """
-    text = F.col("text")
-    is_end = (text == END_OF_DOCUMENT).cast("int")
-    kept = ~text.isin(END_OF_DOCUMENT, PDF_LINK)
-    df = clean.withColumns({"__end": is_end, "kept": kept})
+    df = clean.withColumns({"__mark": F.when(F.col("text").isin(*_MARKERS), F.col("text")),
+                            "__colon": F.col("text").contains(":")})
+    if levels > 1:
+        df = df.select("file_name", "para_no", "__mark", "__colon")
+    mark = F.col("__mark")
+    is_end = mark.eqNullSafe(END_OF_DOCUMENT).cast("int")
+    kept = ~F.coalesce(mark.isin(END_OF_DOCUMENT, PDF_LINK), F.lit(False))
+    df = df.withColumns({"__end": is_end, "kept": kept})
     df = running_totals(df, _BY, "para_no", {
         "__n_end": ("sum", F.col("__end")),
         "__n_kept": ("sum", F.col("kept").cast("int")),
@@ -93,8 +106,8 @@ def segment_paragraphs(clean: DataFrame, levels: int = 1, bits: int | None = Non
     r = F.col("__n_kept") - F.coalesce(F.col("__base"), F.lit(0))
     tag = (F.when(~F.col("kept"), F.lit(None).cast("string"))
            .when(r == 1, "title").when(r == 4, "meta")
-           .when(text == "Body", "body").when(text == "Graphic", "graphic")
-           .when(text == "Classification", "meta"))
+           .when(mark.eqNullSafe("Body"), "body").when(mark.eqNullSafe("Graphic"), "graphic")
+           .when(mark.eqNullSafe("Classification"), "meta"))
     df = df.withColumns({"r": r.cast("int"), "__tag": tag})
     # Fill down: the latest tagged kept line at or before this one. The first
     # line of every article is tagged, so the fill never crosses articles.
@@ -105,21 +118,29 @@ def segment_paragraphs(clean: DataFrame, levels: int = 1, bits: int | None = Non
     return df.drop("__n_kept", "__base", "__tag", "__last")
 
 
-def article_lines_from_segments(seg: DataFrame, levels: int = 1,
-                                bits: int | None = None) -> DataFrame:
+LINE_COLUMNS = ["file_name", "art_no", "line_no", "para_no", "tx_type", "text"]
+
+
+def article_lines_from_segments(seg: DataFrame, levels: int = 1, bits: int | None = None,
+                                texts: DataFrame | None = None) -> DataFrame:
     """Keep articles with a body, drop block headings, graphics and the fourth line.
 
-    Returns ``file_name, art_no, line_no, para_no, tx_type, text``; ``line_no``
-    numbers the remaining lines of each article from 1.
+    Returns ``file_name, art_no, line_no, para_no, tx_type, text, field``;
+    ``line_no`` numbers the remaining lines of each article from 1 and
+    ``field`` numbers metadata fields (a meta line with ':' opens one; see
+    :func:`metadata_fields`). When ``seg`` was narrowed (no ``text``), the
+    text comes from ``texts`` (``file_name, para_no, text``) by one join.
     """
     body_art = F.when(F.col("kept") & (F.col("tx_type") == "body"), F.col("art_no"))
     # Does the article have a body line at or before / at or after this row?
-    df = running_totals(seg, _BY, "para_no", {"__fwd": ("max", body_art)}, levels=levels, bits=bits)
-    df = running_totals(df, _BY, "para_no", {"__bwd": ("min", body_art)}, levels=levels, bits=bits,
-                        descending=True)
+    df = running_totals(seg, _BY, "para_no", {"__fwd": ("max", body_art)},
+                        levels=levels, bits=bits)
+    df = running_totals(df, _BY, "para_no", {"__bwd": ("min", body_art)},
+                        levels=levels, bits=bits, descending=True)
     has_body = (F.col("__fwd") == F.col("art_no")) | (F.col("__bwd") == F.col("art_no"))
+    heading = F.coalesce(F.col("__mark").isin(*BLOCK_HEADINGS), F.lit(False))
     remaining = (F.col("kept") & F.coalesce(has_body, F.lit(False))
-                 & ~F.col("text").isin(*BLOCK_HEADINGS) & (F.col("tx_type") != "graphic"))
+                 & ~heading & (F.col("tx_type") != "graphic"))
     df = df.withColumn("__rem", remaining)
     df = running_totals(df, _BY, "para_no", {"__c": ("sum", F.col("__rem").cast("int"))},
                         levels=levels, bits=bits)
@@ -128,13 +149,22 @@ def article_lines_from_segments(seg: DataFrame, levels: int = 1,
     }, levels=levels, bits=bits)
     rr = F.col("__c") - F.coalesce(F.col("__cbase"), F.lit(0))
     df = df.withColumn("__rr", rr).filter(F.col("__rem") & (F.col("__rr") != 4))
+    # Fields of the remaining meta lines: a running count of those with ':'.
+    opens = ((F.col("tx_type") == "meta") & F.col("__colon")).cast("int")
+    df = running_totals(df, _BY, "para_no", {"field": ("sum", opens)}, levels=levels, bits=bits)
     line_no = F.when(F.col("__rr") > 4, F.col("__rr") - 1).otherwise(F.col("__rr")).cast("int")
-    return df.select("file_name", "art_no", line_no.alias("line_no"), "para_no", "tx_type", "text")
+    df = df.withColumn("line_no", line_no)
+    if "text" not in df.columns:
+        if texts is None:
+            raise ValueError("narrowed segments need the paragraph texts")
+        df = df.join(texts.select("file_name", "para_no", "text"), ["file_name", "para_no"])
+    return df.select(*LINE_COLUMNS, "field")
 
 
 def article_lines(clean: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
     """Paragraphs to tagged article lines (see :func:`article_lines_from_segments`)."""
-    return article_lines_from_segments(segment_paragraphs(clean, levels, bits), levels, bits)
+    return article_lines_from_segments(segment_paragraphs(clean, levels, bits), levels, bits,
+                                       texts=clean)
 
 
 def article_segments(seg: DataFrame, file_order: DataFrame, levels_files: int = 1) -> DataFrame:
@@ -206,25 +236,23 @@ def _field_key_value(ftext: Column) -> tuple[Column, Column]:
     return clean_key(F.get(parts, 0)), F.when(ftext.contains(":"), squish(F.get(parts, 1)))
 
 
-def metadata_fields(lines: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
+def metadata_fields(lines: DataFrame) -> DataFrame:
     """Meta lines to fields: a line with ':' opens one, others continue the last one.
 
-    Returns ``file_name, art_no, field, key, value``; ``field`` orders the
-    fields of an article.
+    Uses the ``field`` numbers of :func:`article_lines_from_segments`. Returns
+    ``file_name, art_no, field, key, value``; ``field`` orders the fields of
+    an article.
     """
-    meta = lines.filter(F.col("tx_type") == "meta")
-    opens = F.col("text").contains(":").cast("int")
-    numbered = running_totals(meta, _BY, "para_no", {"field": ("sum", opens)},
-                              levels=levels, bits=bits)
-    fields = (numbered.groupBy("file_name", "art_no", "field")
+    fields = (lines.filter(F.col("tx_type") == "meta")
+              .groupBy("file_name", "art_no", "field")
               .agg(ordered_concat("text", "'; '", "line_no").alias("ftext")))
     key, value = _field_key_value(F.col("ftext"))
     return fields.select("file_name", "art_no", "field", key.alias("key"), value.alias("value"))
 
 
-def article_metadata(lines: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
+def article_metadata(lines: DataFrame) -> DataFrame:
     """One row per article and cleaned key; repeated keys join their values with '; '."""
-    fields = metadata_fields(lines, levels, bits)
+    fields = metadata_fields(lines)
     return (fields.groupBy("file_name", "art_no", "key")
             .agg(ordered_concat("value", "'; '", "field").alias("value")))
 
@@ -254,13 +282,12 @@ def split_section(metadata: DataFrame) -> DataFrame:
     return sec.select("file_name", "art_no", *section_parts(F.col("value")))
 
 
-def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False,
-                   bits: int | None = None) -> DataFrame:
+def parse_articles(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed article table: header, metadata, parsed section and body.
 
     An article needs a three-line header, at least one metadata field and a
-    body line. The lines are read once, without a fork or a join: one more
-    running total numbers the metadata fields, then three stacked aggregates
+    body line. The lines are read once, without a fork or a join: their
+    ``field`` numbers group the metadata lines, and three stacked aggregates
     build (1) one row per field plus one row with header and body, (2) one
     row per metadata key with repeated keys joined in order, and (3) one row
     per article. All three are keyed by ``(file_name, art_no, ...)``, which the
@@ -268,12 +295,8 @@ def parse_articles(lines: DataFrame, levels: int = 1, keep_raw: bool = False,
     a shuffle. With ``keep_raw`` the unparsed ``date_line``, ``raw_section``
     and ``raw_load_date`` texts and the ``has_section`` flag are kept for audits.
     """
-    is_meta = F.col("tx_type") == "meta"
-    numbered = running_totals(lines, _BY, "para_no", {
-        "__field": ("sum", (is_meta & F.col("text").contains(":")).cast("int")),
-    }, levels=levels, bits=bits)
-    group = F.when(is_meta, F.col("__field")).otherwise(F.lit(-1)).alias("__g")
-    fields = numbered.groupBy("file_name", "art_no", group).agg(
+    group = F.when(F.col("tx_type") == "meta", F.col("field")).otherwise(F.lit(-1)).alias("__g")
+    fields = lines.groupBy("file_name", "art_no", group).agg(
         *_title_aggs(), _body_text(_BODY_SQL).alias("text"),
         F.count_if(F.expr(_BODY_SQL)).alias("n_body"),
         ordered_concat("CASE WHEN tx_type = 'meta' THEN text END", "'; '", "line_no").alias("__ftext"))
