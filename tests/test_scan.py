@@ -40,3 +40,12 @@ def test_global_ordinal(spark):
     df = spark.createDataFrame([(n,) for n in ["b", "a", "ä", "B", "c"]], "k string").repartition(3)
     ranks = {r.k: r.i for r in global_ordinal(df, ["k"], "i").collect()}
     assert ranks == {"B": 0, "a": 1, "b": 2, "c": 3, "ä": 4}
+
+
+def test_global_ordinal_many_partitions(spark):
+    # Keys in shuffled order, a null among them; every range partition gets rows.
+    keys = [f"k{(i * 7919) % 5000:05d}" for i in range(5000)] + [None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(7)
+    got = {r.k: r.i for r in global_ordinal(df, ["k"], "i").collect()}
+    expected = {k: i for i, k in enumerate([None] + sorted(k for k in keys if k is not None))}
+    assert got == expected
