@@ -2,8 +2,10 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. appends its paragraph rows to a paragraph log below the state folder;
-2. re-parses, from the log, only the export files the batch touched;
+1. appends its paragraph rows to a paragraph log below the state folder,
+   partitioned into hash buckets of the file name;
+2. re-parses, from the log, only the export files the batch touched, reading
+   only the log buckets those files fall in;
 3. writes those files' articles, and the list of touched files, as a new
    committed version tagged with the batch id.
 
@@ -23,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from presspanel.sources.store import COMMIT_MARKER
@@ -30,6 +33,8 @@ from presspanel.sources.store import COMMIT_MARKER
 #: Number of hash buckets the paragraph log is partitioned by, so that a batch
 #: reads back only the buckets of the files it touched.
 LOG_BUCKETS = 64
+#: Partition column of the paragraph log.
+BUCKET = "log_bucket"
 
 
 def _bucket(col: str = "file_name"):
@@ -83,24 +88,36 @@ class ArticleIngest:
         self.touched_dir = os.path.join(state_dir, "touched")
         self.article_schema = None
 
-    def _paragraph_log(self) -> DataFrame:
-        parts = [self.spark.read.schema(self.schema).parquet(folder)
-                 for _, folder in _committed(self.spark, self.log_dir)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def _paragraph_log(self, buckets: list[int]) -> DataFrame:
+        """Paragraph rows of all committed batches in the given buckets.
+
+        One scan over the committed attempt folders; the bucket filter prunes
+        the listing to those bucket folders, so the rest of the log is never read.
+        """
+        folders = [folder for _, folder in _committed(self.spark, self.log_dir)]
+        # Below the log folder every leaf is batch=/attempt=/log_bucket=; the
+        # schema fixes the types of these path columns.
+        path_cols = [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType()),
+                     T.StructField(BUCKET, T.IntegerType())]
+        schema = T.StructType([*self.schema.fields, *path_cols])
+        log = self.spark.read.schema(schema).option("basePath", self.log_dir).parquet(*folders)
+        return log.filter(F.col(BUCKET).isin(*buckets)).drop("batch", "attempt", BUCKET)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         from presspanel.jobs.articles import ArticleInputs
 
         rows = batch.select(*[f.name for f in self.schema.fields])
-        rows.write.mode("errorifexists").parquet(_attempt_dir(self.log_dir, batch_id))
+        (rows.withColumn(BUCKET, _bucket()).write.mode("errorifexists").partitionBy(BUCKET)
+         .parquet(_attempt_dir(self.log_dir, batch_id)))
         touched = rows.select("file_name").distinct()
         touched_path = _attempt_dir(self.touched_dir, batch_id)
         touched.write.mode("errorifexists").parquet(touched_path)
         files = self.spark.read.parquet(touched_path)
-        log = self._paragraph_log().join(files, "file_name", "left_semi")
+        # At most LOG_BUCKETS small integers reach the driver.
+        buckets = sorted(r[0] for r in files.select(_bucket()).distinct().collect())
+        if not buckets:
+            return
+        log = self._paragraph_log(buckets).join(files, "file_name", "left_semi")
         articles = ArticleInputs(self.spark, raw=log).articles()
         articles.write.mode("errorifexists").parquet(_attempt_dir(self.articles_dir, batch_id))
 
