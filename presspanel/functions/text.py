@@ -23,6 +23,19 @@ def has_visible_text(col: Column | str) -> Column:
     return _c(col).rlike(r"(?U)\S")
 
 
+def text_fingerprint(col: Column | str) -> Column:
+    """Fixed-size stand-in for a long text in grouping and distinct keys.
+
+    The character length and the 32-byte SHA-256 digest of the UTF-8 text; a
+    null text gives null. Equal texts have equal fingerprints; two different
+    texts of the same length sharing a digest is not a practical concern. A
+    shuffle keyed by the fingerprint moves a few dozen bytes per row instead
+    of the whole text.
+    """
+    c = _c(col)
+    return F.when(c.isNotNull(), F.struct(F.length(c).alias("len"), F.unhex(F.sha2(c, 256)).alias("sha")))
+
+
 def squish(col: Column | str) -> Column:
     """Trim and collapse each run of (Unicode) white space to one space."""
     return F.trim(F.regexp_replace(_c(col), r"(?U)\s+", " "))

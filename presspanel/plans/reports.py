@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presspanel.functions.numbers import rounded_share
-from presspanel.functions.text import count_matches, edge_paragraphs
+from presspanel.functions.text import count_matches, edge_paragraphs, text_fingerprint
 
 INVENTORY_KEYS = ["publication", "section", "subsection", "page_section_prefix"]
 
@@ -25,8 +25,10 @@ def duplicate_articles(articles: DataFrame) -> DataFrame:
 
     One row per group of two or more copies, named by its smallest
     ``(file_name, art_no)``, with the group size and the number of files.
+    Texts are compared through their fingerprint, so the body text itself
+    never enters the shuffle.
     """
-    keys = ["title", "publication", "date", "text"]
+    keys = ["title", "publication", "date", text_fingerprint("text").alias("text_key")]
     groups = articles.groupBy(*keys).agg(
         F.min(F.struct("file_name", "art_no")).alias("first"),
         F.count("*").alias("n_copies"),
@@ -94,7 +96,7 @@ def articles_by_outlet_month(articles: DataFrame) -> DataFrame:
     """Articles per publication and month, and distinct (title, text) pairs among them."""
     return (articles.groupBy("publication", F.trunc("date", "month").alias("month"))
             .agg(F.count("*").alias("n"),
-                 F.count_distinct(F.struct("title", "text")).alias("n_distinct")))
+                 F.count_distinct(F.struct("title", text_fingerprint("text"))).alias("n_distinct")))
 
 
 def unparsed_dates(articles_raw: DataFrame) -> DataFrame:

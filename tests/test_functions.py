@@ -65,3 +65,14 @@ def test_blank_and_keys(spark):
     assert one(spark, text.has_visible_text, " \t ") is False
     assert one(spark, text.clean_key, "Load-Date") == "load_date"
     assert one(spark, text.squish, "  Streit:  neue\tRunde ") == "Streit: neue Runde"
+
+
+def test_text_fingerprint_groups_like_the_text(spark):
+    values = ["Körper", "Körper", "Korper", "", None, None, " Körper", "Körper "]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    by_text = sorted(r.n for r in df.groupBy("v").count().withColumnRenamed("count", "n").collect())
+    by_print = sorted(r.n for r in df.groupBy(text.text_fingerprint("v").alias("k")).count()
+                      .withColumnRenamed("count", "n").collect())
+    assert by_print == by_text
+    assert one(spark, text.text_fingerprint, None) is None
+    assert one(spark, text.text_fingerprint, "").len == 0
