@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from presspanel.functions.columns import (map_columns, matches, name_range, resolve,
+                                          select_columns, starts_with)
 from presspanel.functions.dates import to_day
 from presspanel.functions.numbers import rounded_share
 
-#: Administrative columns dropped before joining waves (``study`` to ``sample``).
-ADMIN_COLUMNS = ("study", "field_start", "field_end", "sample")
+#: First and last of the administrative columns dropped before joining waves.
+ADMIN_RANGE = ("study", "sample")
+#: Per-wave serial numbers (``lfdn16`` ...), also dropped before joining.
+WAVE_SERIAL = r"^lfdn\d+"
 #: Item stem of the candidate scalometer; 0 means "don't know the person".
 SCALOMETER = "650"
 
@@ -41,10 +45,11 @@ def answer_items(df: DataFrame, wave: int) -> list[str]:
 
 
 def id_columns(df: DataFrame, wave: int) -> list[str]:
-    """Columns kept as identifiers when joining: not admin, not ``lfdn<digits>``, not wave items."""
-    items = set(wave_items(df, wave))
-    return [c for c in df.columns if c not in ADMIN_COLUMNS and not re.match(r"^lfdn\d+$", c)
-            and c not in items]
+    """Columns kept as identifiers when joining: all but ``study`` to ``sample``,
+    the wave serial numbers and the wave's own items."""
+    dropped = resolve(df.columns, name_range(*ADMIN_RANGE), matches(WAVE_SERIAL),
+                      *wave_items(df, wave))
+    return [c for c in df.columns if c not in dropped]
 
 
 def all_stems(waves: Mapping[int, DataFrame]) -> list[str]:
@@ -89,8 +94,8 @@ def land_panel_waves(waves: Mapping[int, DataFrame]) -> DataFrame:
 
 def field_periods(waves: Mapping[int, DataFrame]) -> DataFrame:
     """Distinct fieldwork (start, end) dates per wave, read from the wave rows."""
-    parts = [df.select(F.lit(str(w)).alias("wave"), to_day("field_start").alias("field_start"),
-                       to_day("field_end").alias("field_end"))
+    parts = [map_columns(select_columns(df, starts_with("field")), [starts_with("field")], to_day)
+             .select(F.lit(str(w)).alias("wave"), "field_start", "field_end")
              for w, df in sorted(waves.items())]
     out = parts[0]
     for p in parts[1:]:
