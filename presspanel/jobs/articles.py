@@ -71,7 +71,8 @@ def export_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    return ArticleInputs(spark, root).clean
+    """Write the cleaned paragraph table of the DOCX exports and return the stored rows."""
+    return store.land(ArticleInputs(spark, root).clean, job_dir(spark, "paragraphs"))
 
 
 def article_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +85,22 @@ def article_ids(spark: SparkSession, root: str) -> DataFrame:
     return A.article_segments(inp.segments, order, levels_for(order, "file_ord"))
 
 
+def _accepted(landed: DataFrame, columns: list[str]) -> DataFrame:
+    return landed.filter(F.col("status") == A.ACCEPTED).select(*columns)
+
+
+HEADER_COLUMNS = ["file_name", "art_no", "title", "publication", "date_line", "date"]
+
+
 def article_header(spark: SparkSession, root: str) -> DataFrame:
-    return A.article_header(ArticleInputs(spark, root).lines)
+    """Headers of articles with three title lines; the others are written to a quarantine.
+
+    One write, partitioned by ``status``: ``status=quarantined`` below the
+    job folder holds the malformed headers with their line count.
+    """
+    headers = A.headers_for_landing(ArticleInputs(spark, root).lines)
+    landed = store.land(headers, job_dir(spark, "article_header"), partition_by=["status"])
+    return _accepted(landed, HEADER_COLUMNS)
 
 
 def header_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +120,15 @@ def split_section(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_articles(spark: SparkSession, root: str) -> DataFrame:
-    return ArticleInputs(spark, root).articles()
+    """Parse the DOCX exports, write the article table and return the stored articles.
+
+    One write, partitioned by ``status``: ``status=accepted`` is the article
+    table and ``status=quarantined`` holds articles whose header does not
+    have three lines, with ``n_header_lines``, for fixing by hand.
+    """
+    rows = A.articles_for_landing(ArticleInputs(spark, root).lines)
+    landed = store.land(rows, job_dir(spark, "articles"), partition_by=["status"])
+    return _accepted(landed, A.ARTICLE_COLUMNS)
 
 
 def metadata_key_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +143,9 @@ def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def section_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return R.section_inventory(ArticleInputs(spark, root).articles())
+    """Write the ordered section inventory as a review table and return it in that order."""
+    inventory = R.section_inventory(ArticleInputs(spark, root).articles())
+    return R.order_inventory(store.land(inventory, job_dir(spark, "section_inventory")))
 
 
 def export_section_review(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presspanel.plans import codebook as C
 from presspanel.plans import panel as P
-from presspanel.session import job_dir, materialize
+from presspanel.session import job_dir
 from presspanel.sources import store
 from presspanel.sources.tables import (SURVEY_VALUE_LABELS, SURVEY_VARIABLES, WAVES, read_table,
                                        wave_table)
@@ -22,16 +22,25 @@ def read_waves(spark: SparkSession, root: str) -> dict[int, DataFrame]:
 
 
 def _codebook(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the codebook's variables and value-labels tables; return the stored tables.
+
+    The codebook is read by several branches of each job; reading the stored
+    rows cuts the lineage back to the survey tables.
+    """
     variables = read_table(spark, root, SURVEY_VARIABLES)
     labels = read_table(spark, root, SURVEY_VALUE_LABELS)
-    return (materialize(C.codebook_variables(variables, labels)),
-            materialize(C.codebook_value_labels(variables, labels)))
+    base = job_dir(spark, "codebook")
+    return (store.land(C.codebook_variables(variables, labels), f"{base}/variables"),
+            store.land(C.codebook_value_labels(variables, labels), f"{base}/value_labels"))
 
 
 def _repaired(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the repaired value labels and variables (with the attached formats); return them."""
     cb_vars, cb_labels = _codebook(spark, root)
     labels, variables = C.repaired_codebook(spark, cb_vars, cb_labels)
-    return materialize(labels), materialize(variables)
+    base = job_dir(spark, "repaired_codebook")
+    return (store.land(labels, f"{base}/value_labels"),
+            store.land(variables, f"{base}/variables"))
 
 
 def _long(spark: SparkSession, root: str) -> DataFrame:

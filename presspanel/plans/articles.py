@@ -282,18 +282,16 @@ def split_section(metadata: DataFrame) -> DataFrame:
     return sec.select("file_name", "art_no", *section_parts(F.col("value")))
 
 
-def parse_articles(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Typed article table: header, metadata, parsed section and body.
-
-    An article needs a three-line header, at least one metadata field and a
-    body line. The lines are read once, without a fork or a join: their
-    ``field`` numbers group the metadata lines, and three stacked aggregates
-    build (1) one row per field plus one row with header and body, (2) one
-    row per metadata key with repeated keys joined in order, and (3) one row
-    per article. All three are keyed by ``(file_name, art_no, ...)``, which the
+def _article_groups(lines: DataFrame) -> DataFrame:
+    """One row per article of ``lines``: header lines, body, metadata values and counts.
+
+    The lines are read once, without a fork or a join: their ``field``
+    numbers group the metadata lines, and three stacked aggregates build (1)
+    one row per field plus one row with header and body, (2) one row per
+    metadata key with repeated keys joined in order, and (3) one row per
+    article. All three are keyed by ``(file_name, art_no, ...)``, which the
     per-file partitioning of the lines already satisfies, so no aggregate adds
-    a shuffle. With ``keep_raw`` the unparsed ``date_line``, ``raw_section``
-    and ``raw_load_date`` texts and the ``has_section`` flag are kept for audits.
+    a shuffle.
     """
     group = F.when(F.col("tx_type") == "meta", F.col("field")).otherwise(F.lit(-1)).alias("__g")
     fields = lines.groupBy("file_name", "art_no", group).agg(
@@ -318,23 +316,69 @@ def parse_articles(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
 
     others = F.when(F.col("key").isNotNull() & ~F.col("key").isin(*NAMED_KEYS),
                     F.struct("key", "value"))
-    joined = (per_key.groupBy("file_name", "art_no").agg(
+    return per_key.groupBy("file_name", "art_no").agg(
         *[core(c) for c in core_cols],
         F.count_if(F.col("key").isNotNull()).alias("n_fields"),
         F.bool_or(F.col("key") == "section").alias("has_section"),
         *[value_of(k) for k in NAMED_KEYS],
         F.map_from_entries(F.array_sort(F.collect_list(others))).alias("meta"))
-        .filter((F.col("n_header_lines") == 3) & (F.col("n_body") > 0) & (F.col("n_fields") > 0)))
+
+
+def _complete() -> Column:
+    """A three-line header, at least one metadata field and a body line."""
+    return (F.col("n_header_lines") == 3) & (F.col("n_body") > 0) & (F.col("n_fields") > 0)
+
+
+def _typed(groups: DataFrame, keep_raw: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Article groups to the typed article columns (plus ``extra`` columns kept as they are)."""
     parts = [F.when(F.col("has_section"), c) for c in section_parts(F.col("m_section"))]
     names = ["section", "subsection", "page_section_prefix", "page", "issue"]
     raw = ([F.col("date_line"), F.col("has_section"),
             F.when(F.col("has_section"), F.col("m_section")).alias("raw_section"),
             F.col("m_load_date").alias("raw_load_date")] if keep_raw else [])
-    return joined.select(
+    return groups.select(
         "file_name", "art_no", "title", "publication", parse_german_date("date_line").alias("date"),
         *[p.alias(n) for p, n in zip(parts, names)],
         leading_int("m_length").alias("length"),
         parse_load_date("m_load_date").alias("load_date"),
         F.col("m_byline").alias("byline"), F.col("m_highlight").alias("highlight"),
-        "text", "meta", *raw,
+        "text", "meta", *raw, *extra,
     )
+
+
+def parse_articles(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Typed article table: header, metadata, parsed section and body.
+
+    An article needs a three-line header, at least one metadata field and a
+    body line (see :func:`_article_groups` for the single pass over the
+    lines). With ``keep_raw`` the unparsed ``date_line``, ``raw_section`` and
+    ``raw_load_date`` texts and the ``has_section`` flag are kept for audits.
+    """
+    return _typed(_article_groups(lines).filter(_complete()), keep_raw)
+
+
+#: Values of ``status`` in the landed article table.
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
+
+def articles_for_landing(lines: DataFrame) -> DataFrame:
+    """Complete articles and articles with a malformed header, tagged for one write.
+
+    ``status`` is ``accepted`` for rows of the article table and
+    ``quarantined`` for articles whose header does not have exactly three
+    lines (kept with ``n_header_lines`` for fixing by hand); other incomplete
+    articles are dropped. Writing this partitioned by ``status`` lands the
+    article table and its quarantine from one pass over the lines.
+    """
+    status = (F.when(F.col("n_header_lines") != 3, F.lit(QUARANTINED))
+              .when(_complete(), F.lit(ACCEPTED)))
+    tagged = _article_groups(lines).withColumn("status", status).filter(F.col("status").isNotNull())
+    return _typed(tagged, extra=("n_header_lines", "status"))
+
+
+def headers_for_landing(lines: DataFrame) -> DataFrame:
+    """Header rows of all articles tagged ``accepted`` (three lines) or ``quarantined``."""
+    status = F.when(F.col("n_header_lines") == 3, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
+    return header_lines(lines).select(
+        "file_name", "art_no", "title", "publication", "date_line",
+        parse_german_date("date_line").alias("date"), "n_header_lines", status.alias("status"))

@@ -46,10 +46,14 @@ def section_inventory(articles: DataFrame) -> DataFrame:
     """
     counts = articles.groupBy(*INVENTORY_KEYS).agg(F.count("*").alias("subsec_n"))
     per_section = Window.partitionBy("publication", "section")
-    return (counts.withColumn("sec_n", F.sum("subsec_n").over(per_section))
-            .orderBy(F.col("publication").asc_nulls_last(), F.col("sec_n").desc_nulls_last(),
-                     F.col("subsec_n").desc_nulls_last(), *[F.col(k).asc_nulls_last()
-                                                            for k in INVENTORY_KEYS[1:]]))
+    return order_inventory(counts.withColumn("sec_n", F.sum("subsec_n").over(per_section)))
+
+
+def order_inventory(inventory: DataFrame) -> DataFrame:
+    """Review order: publication, then section total and subsection count descending, nulls last."""
+    return inventory.orderBy(F.col("publication").asc_nulls_last(), F.col("sec_n").desc_nulls_last(),
+                             F.col("subsec_n").desc_nulls_last(),
+                             *[F.col(k).asc_nulls_last() for k in INVENTORY_KEYS[1:]])
 
 
 def political_totals(review: DataFrame) -> DataFrame:

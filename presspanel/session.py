@@ -62,14 +62,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "presspanel", name, uuid.uuid4().hex)
-
-
-def materialize(df):
-    """Write ``df`` once as a reliable checkpoint in the shared folder and cut its lineage.
-
-    Used for small tables that several branches of one job read (the
-    codebook), so each branch reads the stored rows instead of recomputing
-    them, and a lost executor does not replay the whole lineage.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -49,9 +50,30 @@ def latest_snapshot(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest committed version below ``path``."""
+def read_latest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the newest committed version below ``path``.
+
+    With ``schema`` (which must include any partition columns) the read needs
+    no data file, so a version written from no rows reads as an empty table.
+    """
     folder = latest_snapshot(spark, path)
     if folder is None:
         raise FileNotFoundError(f"no committed table below {path}")
-    return spark.read.parquet(folder)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
+
+
+def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version below ``path`` and return the written table.
+
+    The returned table is read from storage with the schema of ``df``, so
+    later steps start from the stored rows instead of recomputing ``df``.
+    Partition columns are read back as strings.
+    """
+    write_snapshot(df, path, partition_by)
+    fields = [f if f.name not in (partition_by or []) else StructField(f.name, StringType())
+              for f in df.schema.fields]
+    data = [f for f in fields if f.name not in (partition_by or [])]
+    parts = [f for f in fields if f.name in (partition_by or [])]
+    table = read_latest(df.sparkSession, path, StructType(data + parts))
+    return table.select(*[f"`{c}`" for c in df.columns])
