@@ -49,8 +49,12 @@ def _long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_panel_waves(spark: SparkSession, root: str) -> DataFrame:
-    """Check each wave's layout and store it unchanged as a snapshot; return the check."""
+    """Check each wave's layout and store it unchanged as a snapshot; return the check.
+
+    Column names and types are checked before anything is written.
+    """
     waves = read_waves(spark, root)
+    P.check_wave_layouts(waves)
     base = job_dir(spark, "waves")
     for w, df in waves.items():
         store.write_snapshot(df, f"{base}/{wave_table(w)}")

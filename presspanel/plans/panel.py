@@ -21,6 +21,8 @@ from presspanel.functions.columns import (map_columns, matches, name_range, reso
 from presspanel.functions.dates import to_day
 from presspanel.functions.numbers import rounded_share
 
+#: Administrative columns of every wave table.
+ADMIN_COLUMNS = ("study", "field_start", "field_end", "sample")
 #: First and last of the administrative columns dropped before joining waves.
 ADMIN_RANGE = ("study", "sample")
 #: Per-wave serial numbers (``lfdn16`` ...), also dropped before joining.
@@ -74,12 +76,50 @@ def _stem_types(waves: Mapping[int, DataFrame], stems: list[str]) -> dict[str, T
     return types
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_TIME_TYPES = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def wave_layout_problems(df: DataFrame, wave: int) -> list[str]:
+    """What is wrong with a wave's columns; empty when the layout is usable.
+
+    Needed: the administrative columns, an integral respondent id ``lfdn``
+    and wave serial ``lfdn<wave>``, an interview time ``kp<wave>_datetime``
+    and field dates as text or dates, and answers (``kp<wave>_*``, ``kpx_*``)
+    kept as numeric codes. Only the schema is read.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    problems = [f"missing column {c}" for c in
+                (*ADMIN_COLUMNS, "lfdn", f"lfdn{wave}", f"kp{wave}_datetime") if c not in types]
+    for c in ("lfdn", f"lfdn{wave}"):
+        if c in types and not isinstance(types[c], _INTEGRAL):
+            problems.append(f"{c} is {types[c].simpleString()}, not an integer id")
+    for c in ("field_start", "field_end", f"kp{wave}_datetime"):
+        if c in types and not isinstance(types[c], _TIME_TYPES):
+            problems.append(f"{c} is {types[c].simpleString()}, not a date or date text")
+    answers = answer_items(df, wave) + [c for c in df.columns if c.startswith("kpx_")]
+    problems += [f"{c} is {types[c].simpleString()}, not a numeric code" for c in answers
+                 if not isinstance(types[c], T.NumericType)]
+    if not wave_items(df, wave):
+        problems.append(f"no kp{wave}_ item columns")
+    return problems
+
+
+def check_wave_layouts(waves: Mapping[int, DataFrame]) -> None:
+    """Raise ``ValueError`` naming every layout problem of every wave, if there is one."""
+    problems = [f"wave {w}: {p}" for w, df in sorted(waves.items()) for p in wave_layout_problems(df, w)]
+    if problems:
+        raise ValueError("wave layout: " + "; ".join(problems))
+
+
 def land_panel_waves(waves: Mapping[int, DataFrame]) -> DataFrame:
-    """Layout check per wave: rows, item columns and repeated respondent ids."""
+    """Layout check per wave: rows, item columns and repeated respondent ids.
+
+    The column names and types are checked first (:func:`check_wave_layouts`).
+    """
+    check_wave_layouts(waves)
     parts = []
     for w, df in sorted(waves.items()):
-        if "lfdn" not in df.columns:
-            raise ValueError(f"wave {w} has no lfdn column")
         per_id = df.groupBy("lfdn").agg(F.count("*").alias("k"))
         dup = per_id.agg(F.count_if(F.col("k") > 1).alias("n_duplicate_lfdn"),
                          F.coalesce(F.sum("k"), F.lit(0)).alias("n_rows"))

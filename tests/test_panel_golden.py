@@ -88,3 +88,18 @@ def test_codebook_audits(spark):
     assert after == {("16", 1): 2, ("17", 1): 2}
     again, _ = C.repaired_codebook(spark, rep_vars, rep_labels)
     assert sorted(again.collect()) == sorted(rep_labels.collect())
+
+
+def test_wave_layout_check_names_every_problem(spark):
+    from presspanel.plans import panel as P
+    good = spark.createDataFrame([], "study string, field_start string, field_end string, sample int, "
+                                     "lfdn long, lfdn16 long, kp16_datetime string, kp16_010 double, kpx_2280 double")
+    assert P.wave_layout_problems(good, 16) == []
+    bad = spark.createDataFrame([], "study string, field_start string, sample int, lfdn string, "
+                                    "lfdn16 long, kp16_datetime string, kp16_010 string")
+    problems = P.wave_layout_problems(bad, 16)
+    assert "missing column field_end" in problems
+    assert any(p.startswith("lfdn is string") for p in problems)
+    assert any(p.startswith("kp16_010 is string") for p in problems)
+    with pytest.raises(ValueError, match="wave 16"):
+        P.land_panel_waves({16: bad})
