@@ -156,8 +156,14 @@ def export_section_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_section_review(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _rejected = RV.validate_review(read_table(spark, root, SECTION_REVIEW))
-    return accepted
+    """Check the coded review and return its valid rows; invalid rows go to a reject output.
+
+    One write partitioned by ``status``: ``status=rejected`` below the job
+    folder holds rows with ``pol`` outside 0, 1 and null or a negative count.
+    """
+    tagged = RV.tag_review(read_table(spark, root, SECTION_REVIEW))
+    landed = store.land(tagged, job_dir(spark, "section_review_checked"), partition_by=["status"])
+    return landed.filter(F.col("status") == "accepted").drop("status")
 
 
 def political_totals(spark: SparkSession, root: str) -> DataFrame:

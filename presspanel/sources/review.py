@@ -73,5 +73,14 @@ def validate_review(review: DataFrame) -> tuple[DataFrame, DataFrame]:
     negative; repeated rows stay as the coders wrote them.
     """
     checked = check_review_columns(review)
-    ok = (F.col("pol").isNull() | F.col("pol").isin(0, 1)) & ~F.coalesce(F.col("subsec_n") < 0, F.lit(False))
-    return checked.filter(ok), checked.filter(~ok)
+    return checked.filter(_valid()), checked.filter(~_valid())
+
+
+def _valid():
+    return (F.col("pol").isNull() | F.col("pol").isin(0, 1)) & ~F.coalesce(F.col("subsec_n") < 0, F.lit(False))
+
+
+def tag_review(review: DataFrame) -> DataFrame:
+    """Checked review rows with ``status`` ``accepted`` or ``rejected``, for one write."""
+    checked = check_review_columns(review)
+    return checked.withColumn("status", F.when(_valid(), F.lit("accepted")).otherwise(F.lit("rejected")))

@@ -59,3 +59,18 @@ def test_paragraphs_inventory_and_codebook_are_stored(spark, data_dir):
     assert _stored(spark, ja.section_inventory(spark, root))
     assert _stored(spark, jp.codebook_variables(spark, root))
     assert _stored(spark, jp.repaired_codebook(spark, root))
+
+
+def test_review_rejects_are_written(spark, scratch):
+    # Made-up coded review rows: two valid, a pol of 2 and a negative count.
+    rows = [("A", "Politik", None, None, 3, 5, 1), ("A", "Politik", None, "B", 2, 5, None),
+            ("B", "Sport", None, None, 4, 4, 2), ("B", "Kultur", None, None, -1, -1, 0)]
+    schema = ("publication string, section string, subsection string, page_section_prefix string, "
+              "subsec_n long, sec_n long, pol int")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "section_review.parquet"))
+    accepted = ja.load_section_review(spark, scratch)
+    assert _stored(spark, accepted)
+    assert sorted(r.subsec_n for r in accepted.collect()) == [2, 3]
+    versions = glob.glob(os.path.join(shared_dir(spark), "presspanel", "section_review_checked", "*", "v*"))
+    rejected = spark.read.parquet(os.path.join(max(versions, key=os.path.getmtime), "status=rejected"))
+    assert sorted((r.pol, r.subsec_n) for r in rejected.collect()) == [(0, -1), (2, 4)]
