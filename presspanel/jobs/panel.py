@@ -21,22 +21,29 @@ def read_waves(spark: SparkSession, root: str) -> dict[int, DataFrame]:
     return {w: read_table(spark, root, wave_table(w)) for w in WAVES}
 
 
-def _codebook(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the codebook's variables and value-labels tables; return the stored tables.
+def _codebook(spark: SparkSession, root: str, land: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The codebook's variables and value-labels tables.
 
-    The codebook is read by several branches of each job; reading the stored
+    With ``land`` both are written and the stored tables returned: the
+    codebook is read by several branches of each job, and reading the stored
     rows cuts the lineage back to the survey tables.
     """
     variables = read_table(spark, root, SURVEY_VARIABLES)
     labels = read_table(spark, root, SURVEY_VALUE_LABELS)
+    cb_vars = C.codebook_variables(variables, labels)
+    cb_labels = C.codebook_value_labels(variables, labels)
+    if not land:
+        return cb_vars, cb_labels
     base = job_dir(spark, "codebook")
-    return (store.land(C.codebook_variables(variables, labels), f"{base}/variables"),
-            store.land(C.codebook_value_labels(variables, labels), f"{base}/value_labels"))
+    return (store.land(cb_vars, f"{base}/variables"), store.land(cb_labels, f"{base}/value_labels"))
 
 
 def _repaired(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the repaired value labels and variables (with the attached formats); return them."""
-    cb_vars, cb_labels = _codebook(spark, root)
+    """Write the repaired value labels and variables (with the attached formats); return them.
+
+    Only the repaired tables are written; later steps read those.
+    """
+    cb_vars, cb_labels = _codebook(spark, root, land=False)
     labels, variables = C.repaired_codebook(spark, cb_vars, cb_labels)
     base = job_dir(spark, "repaired_codebook")
     return (store.land(labels, f"{base}/value_labels"),
