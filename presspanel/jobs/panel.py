@@ -132,7 +132,7 @@ def panel_missing_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonize_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Long panel with the repaired codebook and long-column labels written beside it.
+    """Write the long panel, the repaired codebook and the long-column labels; return the panel.
 
     Raises ``ValueError`` if a type conflict remains after the repair.
     """
@@ -140,9 +140,8 @@ def harmonize_panel(spark: SparkSession, root: str) -> DataFrame:
     remaining = C.type_conflicts(variables).limit(1).collect()
     if remaining:
         raise ValueError(f"type conflict remains after repair: {remaining[0]['stem']}")
+    # The repaired value labels and variables are already written by _repaired.
     base = job_dir(spark, "panel")
-    store.write_snapshot(labels, f"{base}/value_labels")
-    store.write_snapshot(variables, f"{base}/variables")
     store.write_snapshot(C.long_panel_labels(labels, variables), f"{base}/long_labels")
     long = _long(spark, root)
     store.write_snapshot(long, f"{base}/long")

@@ -74,3 +74,16 @@ def test_review_rejects_are_written(spark, scratch):
     versions = glob.glob(os.path.join(shared_dir(spark), "presspanel", "section_review_checked", "*", "v*"))
     rejected = spark.read.parquet(os.path.join(max(versions, key=os.path.getmtime), "status=rejected"))
     assert sorted((r.pol, r.subsec_n) for r in rejected.collect()) == [(0, -1), (2, 4)]
+
+
+def test_harmonize_panel_writes_panel_codebook_and_labels(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    long = jp.harmonize_panel(spark, root)
+    assert _stored(spark, long)
+    assert spark_rows(long) == spark_rows(jp.panel_to_long(spark, root))
+    base = os.path.join(shared_dir(spark), "presspanel")
+    newest = max(glob.glob(os.path.join(base, "panel", "*")), key=os.path.getmtime)
+    assert glob.glob(os.path.join(newest, "long_labels", "v*", "_SUCCESS"))
+    repaired = max(glob.glob(os.path.join(base, "repaired_codebook", "*")), key=os.path.getmtime)
+    for table in ("value_labels", "variables"):
+        assert glob.glob(os.path.join(repaired, table, "v*", "_SUCCESS"))
