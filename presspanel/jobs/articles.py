@@ -66,6 +66,7 @@ class ArticleInputs:
 
 
 def export_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """The export files a run reads (names ending in DOCX), their rank by name and paragraph count."""
     inp = ArticleInputs(spark, root)
     return A.export_file_index(inp.raw, inp.file_order())
 
@@ -76,10 +77,12 @@ def clean_paragraphs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Article lines of the exports: article number, line number and block tag (title, meta, body)."""
     return ArticleInputs(spark, root).lines.select(*A.LINE_COLUMNS)
 
 
 def article_ids(spark: SparkSession, root: str) -> DataFrame:
+    """One running article id across all read files, counting segments in file-name order."""
     inp = ArticleInputs(spark, root)
     order = inp.file_order()
     return A.article_segments(inp.segments, order, levels_for(order, "file_ord"))
@@ -104,18 +107,22 @@ def article_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def header_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Articles with a body whose header does not have three lines, for fixing by hand."""
     return A.header_rejects(ArticleInputs(spark, root).lines)
 
 
 def article_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """One row per article and cleaned metadata key; repeated keys join their values with '; '."""
     return ArticleInputs(spark, root).metadata()
 
 
 def article_body(spark: SparkSession, root: str) -> DataFrame:
+    """Each article's body paragraphs joined in order with newlines, without PDF markers."""
     return A.article_body(ArticleInputs(spark, root).lines)
 
 
 def split_section(spark: SparkSession, root: str) -> DataFrame:
+    """Section, subsection, page prefix, page and issue parsed from each article's section field."""
     return A.split_section(ArticleInputs(spark, root).metadata())
 
 
@@ -139,6 +146,7 @@ def metadata_key_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of articles repeated across overlapping exports, named by their first copy."""
     return R.duplicate_articles(ArticleInputs(spark, root).articles())
 
 
@@ -167,38 +175,47 @@ def load_section_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def political_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed articles per hand-coded class (political, not political, uncoded)."""
     return R.political_totals(read_table(spark, root, SECTION_REVIEW))
 
 
 def political_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each hand-coded class's share of all reviewed articles."""
     return R.political_share(read_table(spark, root, SECTION_REVIEW))
 
 
 def political_share_by_outlet(spark: SparkSession, root: str) -> DataFrame:
+    """Within each publication, each hand-coded class's share, rounded to two places."""
     return R.political_share_by_outlet(read_table(spark, root, SECTION_REVIEW))
 
 
 def boilerplate_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """How often each text is an article's first or last paragraph, per publication."""
     return R.boilerplate_paragraphs(ArticleInputs(spark, root).articles())
 
 
 def search_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles whose body text matches the default search pattern."""
     return R.search_articles(ArticleInputs(spark, root).articles())
 
 
 def articles_by_outlet_month(spark: SparkSession, root: str) -> DataFrame:
+    """Articles per publication and calendar month, with distinct (title, text) pairs."""
     return R.articles_by_outlet_month(ArticleInputs(spark, root).articles())
 
 
 def unparsed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Article dates and load dates present in the export that could not be read."""
     return R.unparsed_dates(ArticleInputs(spark, root).articles(keep_raw=True))
 
 
 def section_layout_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Articles per count of ';' in the section field and whether a layout exists for it."""
     return R.section_layout_audit(ArticleInputs(spark, root).articles(keep_raw=True))
 
 
 def political_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles from sections the coders marked political."""
     return R.political_articles(ArticleInputs(spark, root).articles(),
                                 read_table(spark, root, SECTION_REVIEW))
 
@@ -215,26 +232,32 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text-analysis frame: outlet code, section key, body text and date per article."""
     return _texts(spark, root)
 
 
 def article_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences of each article body, numbered per article, case and punctuation kept."""
     return X.article_sentences(_texts(spark, root))
 
 
 def sentence_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How often each exact sentence occurs across all articles."""
     return X.sentence_frequencies(X.article_sentences(_texts(spark, root)))
 
 
 def url_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences that contain a web address."""
     return X.url_sentences(X.article_sentences(_texts(spark, root)))
 
 
 def strip_body_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Body texts with web addresses removed where ')', ']' or white space follows them."""
     return X.strip_body_urls(_texts(spark, root))
 
 
 def build_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The document collection for text mining: one document per article, keyed by article."""
     return X.build_corpus(_texts(spark, root))
 
 

@@ -18,6 +18,7 @@ from presspanel.sources.tables import (SURVEY_VALUE_LABELS, SURVEY_VARIABLES, WA
 
 
 def read_waves(spark: SparkSession, root: str) -> dict[int, DataFrame]:
+    """The five wave tables by wave number, read lazily."""
     return {w: read_table(spark, root, wave_table(w)) for w in WAVES}
 
 
@@ -70,6 +71,7 @@ def land_panel_waves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct fieldwork start and end dates per wave, read from the wave rows."""
     return P.field_periods(read_waves(spark, root))
 
 
@@ -84,50 +86,61 @@ def join_waves_by_respondent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_to_long(spark: SparkSession, root: str) -> DataFrame:
+    """The wide panel (natural join of the waves) as one row per respondent and wave."""
     return _long(spark, root)
 
 
 def panel_to_long_by_respondent(spark: SparkSession, root: str) -> DataFrame:
+    """The long panel from the join on the respondent id only."""
     waves = read_waves(spark, root)
     return P.panel_to_long(P.join_waves_by_respondent(waves), waves)
 
 
 def melt_items(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate scalometer answers as (politician, popularity) rows per respondent and wave."""
     return P.melt_items(_long(spark, root))
 
 
 def mean_rating_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Mean valid scalometer rating of each candidate per wave."""
     return P.mean_rating_by_wave(read_waves(spark, root))
 
 
 def response_lag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Long-panel rows per day between the wave's fieldwork start and the interview."""
     waves = read_waves(spark, root)
     long = P.panel_to_long(P.join_waves(waves), waves)
     return P.response_lag_counts(P.response_lags(long, P.field_start_per_wave(waves)))
 
 
 def response_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of the response-lag counts after dropping the last count row."""
     return P.response_lag_report(response_lag_counts(spark, root))
 
 
 def response_lag_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Interviews per wave and day since the wave's fieldwork start."""
     waves = read_waves(spark, root)
     return P.response_lag_by_wave(waves, P.field_start_per_wave(waves))
 
 
 def interviews_outside_field(spark: SparkSession, root: str) -> DataFrame:
+    """Interviews dated before their row's fieldwork start or after its end."""
     return P.interviews_outside_field(read_waves(spark, root))
 
 
 def panel_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Per wave: respondents, first-timers, those retained and those returning after a gap."""
     return P.panel_attrition(read_waves(spark, root))
 
 
 def sex_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Respondents whose recorded sex differs between waves."""
     return P.sex_consistency(read_waves(spark, root))
 
 
 def panel_missing_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Per wave and answer column: null, missing-code, zero and valid answers."""
     return P.panel_missing_codes(read_waves(spark, root))
 
 
@@ -149,72 +162,88 @@ def harmonize_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def codebook_variables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the codebook's variables table and return it."""
     return _codebook(spark, root)[0]
 
 
 def codebook_value_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Write the codebook's value-labels table and return it."""
     return _codebook(spark, root)[1]
 
 
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Question stems whose type class or labelling differs across waves."""
     return C.type_conflicts(_codebook(spark, root)[0])
 
 
 def distinct_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct label sets of the media-use variables outside wave 17, before repair."""
     return C.distinct_label_sets(*_codebook(spark, root))
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Unlabelled wave-17 variables with the label sets of their wave-16 donors."""
     return C.attach_labels(spark, *_codebook(spark, root))
 
 
 def replace_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Wave-17 scalometer variables with the label set of the wave-16 donor."""
     return C.replace_labels(spark, *_codebook(spark, root))
 
 
 def repaired_codebook(spark: SparkSession, root: str) -> DataFrame:
+    """Write the repaired codebook and return its value labels."""
     return _repaired(spark, root)[0]
 
 
 def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of same-stem variables that label a shared code differently, after repair."""
     labels, variables = _repaired(spark, root)
     return C.label_conflicts(labels, variables)
 
 
 def label_diff(spark: SparkSession, root: str) -> DataFrame:
+    """For each conflicting pair, the valid codes whose labels differ, side by side."""
     labels, variables = _repaired(spark, root)
     return C.label_diff(C.label_conflicts(labels, variables), labels)
 
 
 def align_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Both variables' labels of each conflicting pair on every code either labels."""
     labels, variables = _repaired(spark, root)
     return C.align_labels(C.label_conflicts(labels, variables), labels)
 
 
 def mismatched_stems(spark: SparkSession, root: str) -> DataFrame:
+    """The question stems involved in any label conflict."""
     labels, variables = _repaired(spark, root)
     return C.mismatched_stems(C.label_conflicts(labels, variables))
 
 
 def question_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per mismatched stem, the distinct question texts of the variables containing it."""
     labels, variables = _repaired(spark, root)
     return C.question_texts(C.mismatched_stems(C.label_conflicts(labels, variables)), variables)
 
 
 def label_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Variables per wave and label scheme for the scalometer items."""
     labels, variables = _repaired(spark, root)
     return C.label_variation(labels, variables)
 
 
 def list_label_schemes(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct scalometer label schemes, code by code, valid codes only."""
     labels, variables = _repaired(spark, root)
     return C.list_label_schemes(labels, variables)
 
 
 def long_panel_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Value labels of each long-panel column, the earliest wave's label winning."""
     labels, variables = _repaired(spark, root)
     return C.long_panel_labels(labels, variables)
 
 
 def variable_name_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Wave, question stem and person suffix of each variable name."""
     return C.variable_name_parts(read_table(spark, root, SURVEY_VARIABLES))
