@@ -15,13 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings a job session should carry: adaptive execution with skew-join
-#: splitting, UTC session time and binary string order.
+#: splitting, UTC session time and binary string order. Two concurrent output
+#: writers per task let the writes partitioned by ``status`` (two values) skip
+#: the per-task sort by partition value, holding at most two open files.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 
