@@ -48,3 +48,19 @@ def test_stream_in_pieces_with_restart(spark, scratch):
     want = spark_rows(ja.ArticleInputs(spark, raw=whole).articles())
     assert got == want
     assert len(got) == A.parse_articles(ja.ArticleInputs(spark, raw=whole).lines).count()
+
+
+def test_paragraph_log_reads_only_touched_buckets(spark, scratch):
+    from presspanel.streaming.ingest import ArticleIngest
+
+    rows = _rows("a.DOCX", FILE_A) + _rows("b.DOCX", FILE_B)
+    batch = spark.createDataFrame(rows, SCHEMA)
+    job = ArticleIngest(spark, os.path.join(scratch, "state"), batch.schema)
+    job.upsert(batch, 0)
+    log = job._paragraph_log([3])
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_bucket" in plan and "log_bucket" in plan.split("PartitionFilters")[1]
+    buckets = {r.b for r in spark.createDataFrame([("a.DOCX",), ("b.DOCX",)], "f string")
+               .selectExpr("pmod(xxhash64(f), 64) AS b").collect()}
+    everything = job._paragraph_log(sorted(buckets))
+    assert everything.count() == len(rows)
