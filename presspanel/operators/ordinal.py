@@ -4,10 +4,11 @@
 Here the rows are range-partitioned and sorted by Spark, so partition ``p``
 holds a contiguous run of the order. ``monotonically_increasing_id`` encodes
 the partition index in its upper bits and the position inside the partition
-in its lower 33 bits; counting the rows of each partition (one small row per
-partition) and taking the running total of those counts gives each
-partition's offset, and the ordinal is offset plus position. Everything stays
-in the JVM; no row passes through Python and none reaches the driver.
+in its lower 33 bits. The rows are stored with that id; counting the stored
+rows of each partition (one small row per partition) and taking the running
+total gives each partition's offset, and the ordinal is offset plus position.
+Both readers see the same stored rows, whatever the optimizer reuses and
+wherever a task runs again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from presspanel.session import shared_dir
+
 # monotonically_increasing_id: partition index above bit 33, row position below.
 _POSITION_BITS = 33
 
@@ -24,22 +27,18 @@ _POSITION_BITS = 33
 def global_ordinal(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name`` (long), the 0-based position of each row in ``order``.
 
-    Rows must be distinct on ``order`` for the result to be a ranking without
-    ties (and for the positions to be the same when a task is retried);
-    ``order`` sorts ascending with binary string comparison, nulls first.
+    Rows that are equal in ``order`` take neighbouring positions in either
+    order. ``order`` sorts ascending with binary string comparison, nulls first.
+    All columns of ``df`` are stored once, so pass no wide ones.
     """
-    cols = list(df.columns)
-    # A fixed partition count: adaptive execution leaves it alone, so both
-    # readers of the exchange see the same partitions, and the offsets table
-    # broadcast below has exactly this many rows.
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
-    pid = F.shiftright(F.col("__mid"), _POSITION_BITS)
+    shared_dir(df.sparkSession)
+    stored = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("__mid", F.monotonically_increasing_id()).checkpoint())
+    pid = F.shiftright("__mid", _POSITION_BITS)
     # One row per partition: a window over all of them sees a few thousand rows at most.
-    counts = tagged.groupBy(pid.alias("__pid")).agg(F.count("*").alias("__n"))
+    counts = stored.groupBy(pid.alias("__pid")).agg(F.count("*").alias("__n"))
     upto = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(upto), F.lit(0)).alias("__off"))
     position = F.col("__mid").bitwiseAND((1 << _POSITION_BITS) - 1)
-    return (tagged.join(F.broadcast(offsets), pid == F.col("__pid"))
-            .select(*cols, (F.col("__off") + position).cast("long").alias(name)))
+    return (stored.join(F.broadcast(offsets), pid == F.col("__pid"))
+            .select(*df.columns, (F.col("__off") + position).cast("long").alias(name)))
