@@ -5,8 +5,8 @@ reads a sequence and repeats or advances at each step by a coin that depends on
 the word, so that sequences with few edits between them come to agree at many
 steps. Words sampled at a few steps of the walk are a hash key; windows of a
 document that share a key with an item are compared with it exactly, by edit
-distance. Only windows that hold enough word pairs of the benchmark are embedded:
-``d`` edits change ``2 * d`` of an item's word pairs at most.
+distance. Only windows that hold enough word triples of the benchmark are embedded:
+``d`` edits change ``3 * d`` of an item's triples at most.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from presspanel.llm import words as W
 from presspanel.sources.tables import read_table
 
-#: Share of an item's words that edits may change, and the fewest words of an item that is looked for.
-MOST_EDITS, LEAST_WORDS = 0.2, 5
+#: Share of an item's words that edits may change, and the fewest words of an item that is looked for:
+#: from 6 words on, an item keeps at least one triple.
+MOST_EDITS, LEAST_WORDS = 0.2, 6
 #: Walks, keys from each walk and words in a key. With a fifth of the words edited at random, a key agrees
 #: with a chance of about 0.2, so of 16 walks with 6 keys each hardly ever none does.
-WALKS, KEYS, SAMPLED = 16, 6, 2
+WALKS, KEYS, SAMPLED = 16, 8, 3
 #: Words of benchmark items that are searched for at once.
 BLOCK_WORDS = 2_000_000
 
@@ -42,15 +43,19 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return W.Runs(data)(starts, ends), W.first_words(starts, offsets)
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """The words that the walk reads from each start, one column for each step."""
-    at, out = starts.copy(), np.empty((steps, len(starts)), dtype=np.uint64)
-    for step in range(steps):
+def _walk(windows: np.ndarray, walk: int) -> np.ndarray:
+    """The words that the walk reads in each window (a row of words), one row for each step.
+
+    It takes twice as many steps as a window has words and waits at the last one.
+    """
+    count, size = windows.shape
+    words, at = windows.ravel(), np.arange(count) * size
+    last, out = at + size - 1, np.empty((2 * size, count), dtype=np.uint64)
+    for step in range(2 * size):
         if step % 64 == 0:
             coins = W.mixed(words ^ np.uint64(0x9E3779B97F4A7C15 * (walk * 1024 + step // 64 + 1) % (1 << 64)))
-        at = np.minimum(at, len(words) - 1)
         out[step] = words[at]
-        at = at + ((coins[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
+        at = np.minimum(at + ((coins[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64), last)
     return out
 
 
@@ -76,19 +81,19 @@ class ItemIndex:
                     self.classes[int(np.log2(b - a) * 4)].append(len(self.items))
                     self.items.append(hashes[a:b])
                     self.ids.append(name)
-        pairs = [W.shingles(item, np.zeros(len(item), int), 2)[0] for item in self.items]
-        self.pairs = np.unique(np.concatenate([np.zeros(0, np.uint64), *pairs]))
+        triples = [W.shingles(item, np.zeros(len(item), int), 3)[0] for item in self.items]
+        self.triples = np.unique(np.concatenate([np.zeros(0, np.uint64), *triples]))
         self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self.pairs >> np.uint64(44)] = True
+        self.maybe[self.triples >> np.uint64(44)] = True
         self.tables = {name: self._tables([self.items[k] for k in members]) for name, members in self.classes.items()}
 
     def _tables(self, items: list[np.ndarray]) -> tuple:
         """Shortest item, most edits and for each key of each walk the sorted keys with their items."""
         shortest, longest = min(map(len, items)), max(map(len, items))
-        words, starts = np.concatenate(items), np.cumsum([0, *map(len, items)])[:-1]
+        windows = np.stack([item[:shortest] for item in items])
         keys, item = [], []
         for walk in range(WALKS):
-            for key in self.keys(_walk(words, starts, 2 * shortest, walk), walk):
+            for key in self.keys(_walk(windows, walk), walk):
                 keys.append(key)
                 item.append(np.arange(len(items)))
         keys, item = np.concatenate(keys), np.concatenate(item)
@@ -109,8 +114,8 @@ class ItemIndex:
         """For texts that hold items: (item id, edits, words of the item, word of the text where it ends)."""
         words, first = _word_hashes(data, offsets)
         rows, found = W.rows_of(first), defaultdict(list)
-        pairs, at = W.shingles(words, rows, 2)
-        at = at[self._known(pairs)]
+        triples, at = W.shingles(words, rows, 3)
+        at = at[self._known(triples)]
         if not len(at):
             return found
         flags = np.zeros(len(words) + 1, dtype=np.int64)
@@ -119,31 +124,34 @@ class ItemIndex:
         for name, (shortest, longest, keys, members) in self.tables.items():
             edits = int(MOST_EDITS * longest)
             last = np.minimum(at + longest + edits, first[rows[at] + 1])
-            least = shortest - 1 - 2 * int(MOST_EDITS * shortest)
-            starts = at[known[last] - known[at] >= max(1, least)]
+            least = min(n - 2 - 3 * int(MOST_EDITS * n) for n in range(shortest, longest + 1))
+            starts = at[known[last] - known[at] >= least]
             for row, item in self._candidates(words, rows, starts, shortest, keys, members):
                 which = self.classes[name][item[0]]
                 item_words, room = self.items[which], longest + edits
                 begin, end = max(first[row], item[1] - room), min(first[row + 1], item[2] + room)
+                most = int(MOST_EDITS * len(item_words))
+                if np.isin(item_words, words[begin:end]).sum() < len(item_words) - most:
+                    continue  # each word that is missing is an edit
                 distance, stop = edit_distance(item_words, words[begin:end])
-                if distance <= MOST_EDITS * len(item_words):
+                if distance <= most:
                     found[row].append((self.ids[which], distance, len(item_words), int(begin + stop - first[row])))
         return found
 
-    def _known(self, pairs: np.ndarray) -> np.ndarray:
-        hit = np.flatnonzero(self.maybe[pairs >> np.uint64(44)])
-        if not len(hit):
-            return hit
-        place = np.minimum(np.searchsorted(self.pairs, pairs[hit]), len(self.pairs) - 1)
-        return hit[self.pairs[place] == pairs[hit]]
+    def _known(self, triples: np.ndarray) -> np.ndarray:
+        """Which word triples the benchmark has; a table over their upper bits sorts most others out."""
+        hit = np.flatnonzero(self.maybe[triples >> np.uint64(44)])
+        place = np.searchsorted(self.triples[:-1], triples[hit])
+        return hit[self.triples[place] == triples[hit]] if len(hit) else hit
 
     def _candidates(self, words, rows, starts, shortest, keys, members) -> Iterator[tuple]:
         """(text, (item, first start, last start)) for windows that share a key with an item, near ones together."""
         spans: dict[tuple, list] = {}
         if not len(starts):
             return
+        windows = words[np.minimum(starts[:, None] + np.arange(shortest), len(words) - 1)]
         for walk in range(WALKS):
-            for key in self.keys(_walk(words, starts, 2 * shortest, walk), walk):
+            for key in self.keys(_walk(windows, walk), walk):
                 low = np.searchsorted(keys, key)
                 count = np.searchsorted(keys, key, side="right") - low
                 for start, member in zip(np.repeat(starts, count).tolist(), members[W.spread(low, count)].tolist()):

@@ -8,17 +8,16 @@ last sequences of a task can stay open, so padding does not grow with the data.
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
-from presspanel.llm.pretokens import read_tokenizer, worker_cache
+from presspanel.llm.pretokens import pieces_of, read_tokenizer, worker_cache
 from presspanel.sources.tables import read_table
 
 #: Remainders that a task gathers before it packs them; half of them wait for the next ones.
@@ -71,8 +70,9 @@ def bins(counts: dict[int, int], capacity: int, keep: int = 0) -> Iterator[dict[
         counts = {k: n for k, n in counts.items() if n}
 
 
-def token_bytes(encoding: Encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+def token_bytes(ids: list[int]) -> bytes:
+    """The ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Packer:
@@ -118,8 +118,8 @@ def pack_documents(documents: DataFrame, key: str = "doc_id", capacity: int = 10
     lies in exactly one piece. A null or empty text is ``end_id`` alone; equal
     rows are packed each on its own; other columns are not returned.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_path), None))
-    end = np.array([end_id], "<u4").tobytes()
+    shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    end = token_bytes([end_id])
     fields = ["start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
 
@@ -136,8 +136,8 @@ def pack_documents(documents: DataFrame, key: str = "doc_id", capacity: int = 10
             kind = batch.column(0).type
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                for name, ids in zip(part.column(0).to_pylist(), cache(part.column(1).to_pylist())):
-                    packer.add(name, b"".join(ids) + end)
+                for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    packer.add(name, b"".join(map(cache.__getitem__, pieces_of(text))) + end)
                 if packer.done:
                     yield finished(kind)
         packer.pack(0)

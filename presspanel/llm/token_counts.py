@@ -23,14 +23,15 @@ from presspanel.sources.tables import read_table
 SAMPLE_DOCUMENTS, TABLE_ENTRIES = 1000, 50_000
 
 
-def frequent_lengths(documents: DataFrame, tokenizer: str) -> dict[str, int]:
+def frequent_lengths(documents: DataFrame, tokenizer: tuple) -> dict[str, int]:
     """Token counts of the most frequent pre-tokens in about SAMPLE_DOCUMENTS documents."""
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             seen.update(chain.from_iterable(map(pieces_of, batch.column(0).to_pylist())))
         pieces = [piece for piece, _ in seen.most_common(TABLE_ENTRIES) if len(piece) <= 32]
-        lengths = [sum(x) for x in PretokenCache(tokenizer, len)(pieces)]
+        cache = PretokenCache(tokenizer, len)
+        lengths = [cache[piece] for piece in pieces]
         yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(lengths, pa.int32())],
                                          names=["piece", "n"])
 
@@ -46,15 +47,14 @@ def with_token_counts(documents: DataFrame, tokenizer_path: str | None = None,
     A null or empty text has 0 tokens; every other column stays as it is, but
     one called ``name`` is replaced.
     """
-    tokenizer = read_tokenizer(tokenizer_path)
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, frequent_lengths(documents, tokenizer)))
+    tokenizer, context = read_tokenizer(tokenizer_path), documents.sparkSession.sparkContext
+    shared, frequent = context.broadcast(tokenizer), context.broadcast(frequent_lengths(documents, tokenizer))
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        cache, out = worker_cache(shared, len), []
-        for start in range(0, len(texts), 500):
-            out += map(sum, cache(texts.slice(start, 500).to_pylist()))
-        return pa.array(out, pa.int64())
+        known, others = frequent.value, worker_cache(shared, len)
+        return pa.array([sum([known[piece] if piece in known else others[piece] for piece in pieces_of(text.as_py())])
+                         for text in texts], pa.int64())
 
     return documents.withColumn(name, count.asNondeterministic()("text"))
 
