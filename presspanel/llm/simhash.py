@@ -96,7 +96,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = 4)
     least = linked.groupBy("component").agg(F.min("__first").alias("__least"))
     reached = linked.join(least, "component").select("fingerprint", "__least")
     groups = groups.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("__least", "__first").alias("component"))
+        "fingerprint", F.coalesce("__least", "__first").alias("component")).checkpoint()
+    # Joined on its own, so that Spark can split the rows of a fingerprint that very many documents share.
     return marked.join(groups, "fingerprint").select(key, "fingerprint", "component")
 
 
