@@ -18,7 +18,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 def escaped(text: Column) -> Column:
     """``text`` without control strings: one more backslash between every ``<`` and ``|``."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescaped(text: Column) -> Column:
