@@ -18,8 +18,8 @@ from presspanel.llm.simhash import without_near_duplicates
 from presspanel.session import job_dir
 from presspanel.sources.tables import read_table
 
-#: A language is accepted from this score on.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A document whose words fit all languages about equally well has a lower score than this.
+LEAST_LANGUAGE_SCORE = 0.35
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,31 +104,32 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, done = np.array(batch.column(1).to_pylist(), dtype=object), 0
+            lang, done = np.array([languages.index(x) for x in batch.column(1).to_pylist()]), 0
             for texts in _parts(batch.column(0)):
                 part, of_row = _Slice(texts), lang[done:done + len(texts)]
                 done += len(texts)
-                for name in set(of_row):
-                    chosen = np.flatnonzero((of_row == name)[part.rows])
+                for k in np.unique(of_row):
+                    chosen = np.flatnonzero((of_row == k)[part.rows])
                     for level in LEVELS:
                         keys, n = np.unique(part.features(level, chosen)[0], return_counts=True)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(len(keys), level, np.int32)), pa.array(keys.view(np.int64)),
-                             pa.array([name] * len(keys), pa.string()), pa.array(n.astype(np.int64))],
+                             pa.array(np.full(len(keys), k, np.int32)), pa.array(n.astype(np.int64))],
                             names=["level", "key", "lang", "n"])
 
     shared_dir(labelled.sparkSession)
+    columns = [str(k) for k in range(len(languages))]
     share = min(1.0, SAMPLE_DOCUMENTS / sum(row["count"] for row in counts))
     counted = (labelled.where(F.col("lang").isin(languages)).sample(share, seed=7)
-               .mapInArrow(count, "level int, key long, lang string, n long")
-               .groupBy("level", "key").pivot("lang", languages).sum("n").na.fill(0)
-               .withColumn("__total", sum((F.col(f"`{x}`") for x in languages), F.lit(0))).checkpoint())
+               .mapInArrow(count, "level int, key long, lang int, n long")
+               .groupBy("level", "key").pivot("lang", list(range(len(languages)))).sum("n").na.fill(0)
+               .withColumn("__total", sum(map(F.col, columns), F.lit(0))).checkpoint())
     levels = []
     for level in LEVELS:
         top = (counted.where(F.col("level") == level).orderBy(F.desc("__total"), "key")
                .limit(TABLE_ENTRIES).toArrow())
         keys = top["key"].to_numpy().view(np.uint64)
-        n = np.stack([top[x].to_numpy() for x in languages], axis=1) + 0.5
+        n = np.stack([top[x].to_numpy() for x in columns], axis=1) + 0.5
         order = np.argsort(keys)
         levels.append((keys[order], np.log(n / n.sum(axis=0))[order].astype(np.float32)))
     return LanguageModel(languages, levels)
