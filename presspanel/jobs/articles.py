@@ -6,6 +6,9 @@ file) and build on :mod:`presspanel.plans.articles`.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,11 @@ from presspanel.operators.scan import levels_for
 from presspanel.plans import articles as A
 from presspanel.plans import reports as R
 from presspanel.plans import text as X
-from presspanel.session import job_dir
+from presspanel.session import job_dir, shared_dir
 from presspanel.sources import review as RV
 from presspanel.sources import store
 from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, SECTION_REVIEW,
-                                       read_table, table_path, table_version)
+                                       is_folder, read_table, table_path, table_version)
 
 # Block levels of the paragraph scans per table version (see ArticleInputs).
 _LEVELS: dict[tuple, int] = {}
@@ -264,13 +267,19 @@ def build_corpus(spark: SparkSession, root: str) -> DataFrame:
 def incremental_article_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export paragraphs into an upserted article table and return the table.
 
-    The paragraph table is read as a file stream; after all available input
-    is processed the current article table is read back from storage.
+    The paragraph table, one file or a folder of part files, is read as a file
+    stream; after all available input is processed the current article table is
+    read back from storage. The state is kept in a folder that follows from the
+    table's path, so the next run goes on where this one stopped.
     """
     from presspanel.streaming.ingest import paragraph_stream, start_ingest
 
-    schema = read_table(spark, root, EXPORT_PARAGRAPHS).schema
-    stream = paragraph_stream(spark, root, schema, file_pattern=f"{EXPORT_PARAGRAPHS}.parquet")
-    query, job = start_ingest(spark, stream, job_dir(spark, "ingest"))
+    schema, path = read_table(spark, root, EXPORT_PARAGRAPHS).schema, table_path(root, EXPORT_PARAGRAPHS)
+    if is_folder(spark, path):
+        stream = paragraph_stream(spark, path, schema)
+    else:
+        stream = paragraph_stream(spark, root, schema, file_pattern=os.path.basename(path))
+    state = os.path.join(shared_dir(spark), "presspanel", "ingest", hashlib.sha256(path.encode()).hexdigest()[:16])
+    query, job = start_ingest(spark, stream, state)
     query.awaitTermination()
     return job.current_articles()

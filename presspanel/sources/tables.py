@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files, in any file system that Spark reads."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+
+
 def table_version(spark: SparkSession, path: str) -> tuple:
     """Identity of the current content of a table: total bytes, file count and change time.
 

@@ -5,9 +5,10 @@ Each micro-batch (``foreachBatch``):
 1. appends its paragraph rows to a paragraph log below the state folder,
    partitioned into hash buckets of the file name;
 2. re-parses, from the log, only the export files the batch touched, reading
-   only the log buckets those files fall in;
-3. writes those files' articles, and the list of touched files, as a new
-   committed version tagged with the batch id.
+   only the log buckets those files fall in, and writes their articles;
+3. writes the list of touched files. Readers take a file's articles from the
+   latest batch that lists it, so this last write makes the batch visible as a
+   whole.
 
 The current table takes, for every file, the articles of the latest batch
 that touched it, so a later batch replaces the earlier version of a file's
@@ -107,19 +108,15 @@ class ArticleIngest:
         from presspanel.jobs.articles import ArticleInputs
 
         rows = batch.select(*[f.name for f in self.schema.fields])
-        (rows.withColumn(BUCKET, _bucket()).write.mode("errorifexists").partitionBy(BUCKET)
-         .parquet(_attempt_dir(self.log_dir, batch_id)))
-        touched = rows.select("file_name").distinct()
-        touched_path = _attempt_dir(self.touched_dir, batch_id)
-        touched.write.mode("errorifexists").parquet(touched_path)
-        files = self.spark.read.parquet(touched_path)
+        logged = _attempt_dir(self.log_dir, batch_id)
+        rows.withColumn(BUCKET, _bucket()).write.mode("errorifexists").partitionBy(BUCKET).parquet(logged)
+        files = self.spark.read.schema(self.schema).parquet(logged).select("file_name").distinct()
         # At most LOG_BUCKETS small integers reach the driver.
         buckets = sorted(r[0] for r in files.select(_bucket()).distinct().collect())
-        if not buckets:
-            return
         log = self._paragraph_log(buckets).join(files, "file_name", "left_semi")
         articles = ArticleInputs(self.spark, raw=log).articles()
         articles.write.mode("errorifexists").parquet(_attempt_dir(self.articles_dir, batch_id))
+        files.write.mode("errorifexists").parquet(_attempt_dir(self.touched_dir, batch_id))
 
     def current_articles(self) -> DataFrame:
         """Articles of every file from the latest batch that touched it."""
