@@ -15,9 +15,9 @@ GERMAN_MONTHS = ["januar", "februar", "märz", "april", "mai", "juni",
 GERMAN_MONTH_ABBREVIATIONS = ["jan", "feb", "mär", "apr", "mai", "jun",
                               "jul", "aug", "sep", "okt", "nov", "dez"]
 
-# day '.' month year; month is a name (optionally with '.') or a number with '.';
-# anything after the year must be separated by white space.
-_GERMAN_DATE = (r"(?U)^([0-9]{1,2})\s*\.\s*(?:(\p{L}+)\s*\.?|([0-9]{1,2})\s*\.)"
+# day '.' month year; month is a name, an abbreviation (optionally with '.') or a
+# number with '.'; anything after the year must be separated by white space.
+_GERMAN_DATE = (r"(?Us)^([0-9]{1,2})\s*\.\s*(?:(\p{L}+)|(\p{L}{3})\s*\.|([0-9]{1,2})\s*\.)"
                 r"\s*([0-9]{4})(?:\s.*)?$")
 
 
@@ -40,9 +40,9 @@ def parse_german_date(col: Column | str) -> Column:
     rest = F.regexp_replace(c, r"^[^0-9]+", "")
     matched = rest.rlike(_GERMAN_DATE)
     day = F.regexp_extract(rest, _GERMAN_DATE, 1)
-    name = F.regexp_extract(rest, _GERMAN_DATE, 2)
-    month_num = F.regexp_extract(rest, _GERMAN_DATE, 3)
-    year = F.regexp_extract(rest, _GERMAN_DATE, 4)
+    name = F.concat(F.regexp_extract(rest, _GERMAN_DATE, 2), F.regexp_extract(rest, _GERMAN_DATE, 3))
+    month_num = F.regexp_extract(rest, _GERMAN_DATE, 4)
+    year = F.regexp_extract(rest, _GERMAN_DATE, 5)
     month = F.when(name != "", _month_number(name)).otherwise(month_num.try_cast("int"))
     iso = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
     return F.when(matched & month.isNotNull(), iso.try_cast("date"))

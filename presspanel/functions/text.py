@@ -111,7 +111,7 @@ def split_sentences(col: Column | str) -> Column:
     """
     spaced = F.regexp_replace(_c(col), r"[\t-\r\x{85}\p{Z}]", " ")
     marked = F.regexp_replace(spaced, "([!?][" + SENTENCE_CLOSERS + "]*) +", "$1\n")
-    marked = F.regexp_replace(marked, r"(\.[" + SENTENCE_CLOSERS + r"]*) +([^ \p{Ll}])", "$1\n$2")
+    marked = F.regexp_replace(marked, r"(\.[" + SENTENCE_CLOSERS + r"]*) +(?=[^ \p{Ll}])", "$1\n")
     pieces = F.transform(F.split(marked, "\n"), lambda p: F.trim(p))
     return F.filter(pieces, lambda p: p != "")
 

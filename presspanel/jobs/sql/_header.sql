@@ -12,13 +12,13 @@ d AS (
 ),
 p AS (
     SELECT *,
-        regexp_matches(rest, '^([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.[\s\x{0B}\x{85}\p{Z}]*(?:(\p{L}+)[\s\x{0B}\x{85}\p{Z}]*\.?|([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.)[\s\x{0B}\x{85}\p{Z}]*([0-9]{4})(?:[\s\x{0B}\x{85}\p{Z}].*)?$') AS ok,
-        regexp_extract(rest, '^([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.[\s\x{0B}\x{85}\p{Z}]*(?:(\p{L}+)[\s\x{0B}\x{85}\p{Z}]*\.?|([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.)[\s\x{0B}\x{85}\p{Z}]*([0-9]{4})(?:[\s\x{0B}\x{85}\p{Z}].*)?$', ['d', 'mn', 'mm', 'y']) AS g
+        regexp_matches(rest, '(?s)^([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.[\s\x{0B}\x{85}\p{Z}]*(?:(\p{L}+)|(\p{L}{3})[\s\x{0B}\x{85}\p{Z}]*\.|([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.)[\s\x{0B}\x{85}\p{Z}]*([0-9]{4})(?:[\s\x{0B}\x{85}\p{Z}].*)?$') AS ok,
+        regexp_extract(rest, '(?s)^([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.[\s\x{0B}\x{85}\p{Z}]*(?:(\p{L}+)|(\p{L}{3})[\s\x{0B}\x{85}\p{Z}]*\.|([0-9]{1,2})[\s\x{0B}\x{85}\p{Z}]*\.)[\s\x{0B}\x{85}\p{Z}]*([0-9]{4})(?:[\s\x{0B}\x{85}\p{Z}].*)?$', ['d', 'mn', 'ma', 'mm', 'y']) AS g
     FROM d
 ),
 q AS (
-    SELECT *, CASE WHEN g.mn <> '' THEN
-                  CASE lower(g.mn)
+    SELECT *, CASE WHEN g.mn || g.ma <> '' THEN
+                  CASE lower(g.mn || g.ma)
                       WHEN 'januar' THEN 1 WHEN 'jan' THEN 1 WHEN 'februar' THEN 2 WHEN 'feb' THEN 2
                       WHEN 'märz' THEN 3 WHEN 'mär' THEN 3 WHEN 'april' THEN 4 WHEN 'apr' THEN 4
                       WHEN 'mai' THEN 5 WHEN 'juni' THEN 6 WHEN 'jun' THEN 6 WHEN 'juli' THEN 7

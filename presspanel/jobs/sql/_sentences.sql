@@ -1,7 +1,9 @@
 WITH t AS ({texts}),
 m AS (
-    SELECT *, regexp_replace(regexp_replace(regexp_replace(text, '[\t-\r\x{85}\p{Z}]', ' ', 'g'),
+    SELECT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(text, '[\t-\r\x{85}\p{Z}]', ' ', 'g'),
               '([!?][)\]"“”»«]*) +', '\1' || chr(10), 'g'),
+              '(\.[)\]"“”»«]*) +([^ \p{Ll}])', '\1' || chr(10) || '\2', 'g'),
+              -- Again for full stops that the first pass took as the character after a sentence.
               '(\.[)\]"“”»«]*) +([^ \p{Ll}])', '\1' || chr(10) || '\2', 'g') AS marked
     FROM t
 ),

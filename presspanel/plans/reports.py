@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from presspanel.functions.numbers import rounded_share
 from presspanel.functions.text import count_matches, edge_paragraphs, text_fingerprint
+from presspanel.sources.review import review_order
 
 INVENTORY_KEYS = ["publication", "section", "subsection", "page_section_prefix"]
 
@@ -50,10 +51,8 @@ def section_inventory(articles: DataFrame) -> DataFrame:
 
 
 def order_inventory(inventory: DataFrame) -> DataFrame:
-    """Review order: publication, then section total and subsection count descending, nulls last."""
-    return inventory.orderBy(F.col("publication").asc_nulls_last(), F.col("sec_n").desc_nulls_last(),
-                             F.col("subsec_n").desc_nulls_last(),
-                             *[F.col(k).asc_nulls_last() for k in INVENTORY_KEYS[1:]])
+    """The inventory in the order of the review table."""
+    return inventory.orderBy(*review_order())
 
 
 def political_totals(review: DataFrame) -> DataFrame:
@@ -63,10 +62,10 @@ def political_totals(review: DataFrame) -> DataFrame:
 
 
 def political_share(review: DataFrame) -> DataFrame:
-    """Each class's share of all reviewed articles, not rounded."""
+    """Each class's share of all reviewed articles, not rounded; null if there are none."""
     totals = political_totals(review)
     # One row per class: the unpartitioned window sees a handful of rows.
-    return totals.withColumn("p", F.col("n_pol") / F.sum("n_pol").over(Window.partitionBy()))
+    return totals.withColumn("p", F.try_divide("n_pol", F.sum("n_pol").over(Window.partitionBy())))
 
 
 def political_share_by_outlet(review: DataFrame) -> DataFrame:

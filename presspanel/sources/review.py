@@ -7,7 +7,7 @@ for null, so a spreadsheet can open it and coders can fill in ``pol``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,19 +21,27 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("pol", T.IntegerType()),
 ])
 
-CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "lineSep": "\n"}
+CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def review_order() -> list[Column]:
+    """Publication, then section total and subsection count descending, nulls last."""
+    return [F.col("publication").asc_nulls_last(), F.col("sec_n").desc_nulls_last(),
+            F.col("subsec_n").desc_nulls_last(),
+            *[F.col(k).asc_nulls_last() for k in ("section", "subsection", "page_section_prefix")]]
 
 
 def write_review_table(inventory: DataFrame, path: str) -> str:
     """Write the inventory plus an empty ``pol`` column as one CSV file in folder ``path``.
 
     The inventory is an aggregate (one row per section), so a single writer
-    task is enough. ``path`` must not exist yet. Returns ``path``.
+    task is enough; it sorts the lines by :func:`review_order`. ``path`` must not exist yet. Returns ``path``.
     """
     out = inventory.select(*[F.col(f.name).cast(f.dataType) if f.name != "pol"
                              else F.lit(None).cast(f.dataType).alias("pol")
                              for f in REVIEW_SCHEMA.fields])
-    (out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS)
+    (out.repartition(1).sortWithinPartitions(*review_order()).write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("emptyValue", '""').csv(path))
     return path
 
