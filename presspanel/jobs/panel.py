@@ -7,6 +7,8 @@ the table name. The codebook comes from ``survey_variables`` and
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from presspanel.plans import codebook as C
@@ -98,7 +100,8 @@ def panel_to_long_by_respondent(spark: SparkSession, root: str) -> DataFrame:
 
 def melt_items(spark: SparkSession, root: str) -> DataFrame:
     """Candidate scalometer answers as (politician, popularity) rows per respondent and wave."""
-    return P.melt_items(_long(spark, root))
+    waves = P.waves_with_items(read_waves(spark, root), P.SCALOMETER)
+    return P.melt_items(P.panel_to_long(P.join_waves(waves), waves))
 
 
 def mean_rating_by_wave(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +112,8 @@ def mean_rating_by_wave(spark: SparkSession, root: str) -> DataFrame:
 def response_lag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Long-panel rows per day between the wave's fieldwork start and the interview."""
     waves = read_waves(spark, root)
-    long = P.panel_to_long(P.join_waves(waves), waves)
+    timed = P.waves_with_items(waves, "datetime")
+    long = P.panel_to_long(P.join_waves(timed), timed)
     return P.response_lag_counts(P.response_lags(long, P.field_start_per_wave(waves)))
 
 
@@ -147,14 +151,15 @@ def panel_missing_codes(spark: SparkSession, root: str) -> DataFrame:
 def harmonize_panel(spark: SparkSession, root: str) -> DataFrame:
     """Write the long panel, the repaired codebook and the long-column labels; return the panel.
 
-    Raises ``ValueError`` if a type conflict remains after the repair.
+    Type conflicts that remain after the repair are written as the table ``conflicts``
+    and logged; they concern the codebook alone, so the answers are written all the same.
     """
     labels, variables = _repaired(spark, root)
-    remaining = C.type_conflicts(variables).limit(1).collect()
-    if remaining:
-        raise ValueError(f"type conflict remains after repair: {remaining[0]['stem']}")
     # The repaired value labels and variables are already written by _repaired.
     base = job_dir(spark, "panel")
+    conflicts = store.land(C.type_conflicts(variables), f"{base}/conflicts")
+    if not conflicts.isEmpty():
+        logging.getLogger(__name__).warning("type conflicts remain after the repair, see %s/conflicts", base)
     store.write_snapshot(C.long_panel_labels(labels, variables), f"{base}/long_labels")
     long = _long(spark, root)
     store.write_snapshot(long, f"{base}/long")

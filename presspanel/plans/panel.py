@@ -181,6 +181,12 @@ def _wave_structs(waves: Mapping[int, DataFrame], keys: list[str], tag: bool = F
     return _union(parts)
 
 
+def waves_with_items(waves: Mapping[int, DataFrame], contains: str) -> dict[int, DataFrame]:
+    """The waves with only those answer columns whose name contains ``contains``, so that a join carries no others."""
+    return {w: df.select(*[_q(c) for c in df.columns if c not in wave_items(df, w) or contains in c])
+            for w, df in waves.items()}
+
+
 def join_waves(waves: Mapping[int, DataFrame]) -> DataFrame:
     """Natural full join of the waves on their shared columns, null matching null.
 
