@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presspanel.operators.ordinal import global_ordinal
-from presspanel.operators.scan import levels_for
+from presspanel.operators.scan import BLOCK_BITS
 from presspanel.plans import articles as A
 from presspanel.plans import reports as R
 from presspanel.plans import text as X
@@ -23,39 +23,19 @@ from presspanel.sources import store
 from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, SECTION_REVIEW,
                                        is_folder, read_table, table_path, table_version)
 
-# Block levels of the paragraph scans per table version (see ArticleInputs).
-_LEVELS: dict[tuple, int] = {}
-
 
 class ArticleInputs:
     """The paragraph source of one run and the plans derived from it.
 
-    ``levels`` (block levels of the per-file scans) is measured once from the
-    paragraph numbers; ``bits`` sets the block size (``2**bits`` paragraph
-    numbers, default :data:`presspanel.operators.scan.DEFAULT_BITS`). Plans
-    built from one instance share their subtrees, so Spark can reuse
-    exchanges between branches of one query.
+    ``bits`` sets how many paragraph numbers (``2 ** bits``) a counting block spans.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, raw: DataFrame | None = None,
-                 bits: int | None = None):
+                 bits: int = BLOCK_BITS):
         self.spark = spark
-        self.bits = bits
         self.raw = raw if raw is not None else read_table(spark, root, EXPORT_PARAGRAPHS)
-        self.levels = self._levels(root) if raw is None else self._measure()
-        self.clean = A.clean_paragraphs(self.raw, self.levels, bits)
-        self.segments = A.segment_paragraphs(self.clean, self.levels, bits)
-        self.lines = A.article_lines_from_segments(self.segments, self.levels, bits,
-                                                   texts=self.clean)
-
-    def _measure(self) -> int:
-        return levels_for(A.export_rows(self.raw).select("para_no"), "para_no", self.bits)
-
-    def _levels(self, root: str) -> int:
-        version = (table_version(self.spark, table_path(root, EXPORT_PARAGRAPHS)), self.bits)
-        if version not in _LEVELS:
-            _LEVELS[version] = self._measure()
-        return _LEVELS[version]
+        self.segments = A.segment_paragraphs(self.raw, bits)
+        self.lines = A.article_lines(self.segments)
 
     def file_order(self) -> DataFrame:
         files = A.export_rows(self.raw).select("file_name").distinct()
@@ -76,7 +56,7 @@ def export_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned paragraph table of the DOCX exports and return the stored rows."""
-    return store.land(ArticleInputs(spark, root).clean, job_dir(spark, "paragraphs"))
+    return store.land(A.clean_paragraphs(read_table(spark, root, EXPORT_PARAGRAPHS)), job_dir(spark, "paragraphs"))
 
 
 def article_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +67,7 @@ def article_lines(spark: SparkSession, root: str) -> DataFrame:
 def article_ids(spark: SparkSession, root: str) -> DataFrame:
     """One running article id across all read files, counting segments in file-name order."""
     inp = ArticleInputs(spark, root)
-    order = inp.file_order()
-    return A.article_segments(inp.segments, order, levels_for(order, "file_ord"))
+    return A.article_segments(inp.segments, inp.file_order())
 
 
 def _accepted(landed: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,16 +1,11 @@
-"""Running aggregates over ordered rows without one task per ordering group.
-
-A running sum per file ordered by paragraph number is a window partitioned by
-file. When one file holds a large share of all rows, that window runs in one
-task. ``running_totals`` splits the order column into blocks of ``2**bits``
-consecutive values: the window runs per (group, block), the block totals get
-their own running aggregate one level up (recursively, again in blocks), and
-the prefix of earlier blocks is joined back. Every window partition then holds
-at most ``2**bits`` distinct order values, whatever the size of a group. Only
-when the order values span more than one block is the result checkpointed.
-
-Aggregates must be associative: ``sum``, ``max`` and ``min`` are supported;
-``max``/``min`` accept any orderable expression such as a struct.
+"""Running counts over ordered rows without one task per ordering group.
+
+A running count per file in paragraph order is a window partitioned by file.
+When one file holds a large share of all rows, that window runs in one task.
+Here the order values are dealt into blocks of ``2 ** BLOCK_BITS`` consecutive
+ones: a window counts inside each block, and the counts of all earlier blocks
+come from a running sum over one row per block. The plan is the same for every
+size, and no window over rows sees more than one block.
 """
 
 from __future__ import annotations
@@ -20,101 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presspanel.session import shared_dir
-
-DEFAULT_BITS = 16
-
-_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+BLOCK_BITS = 16
 
 
-def _bits(bits: int | None) -> int:
-    return DEFAULT_BITS if bits is None else bits
+def block_of(order: Column | str, bits: int = BLOCK_BITS) -> Column:
+    """The block that an order value (long) lies in."""
+    return F.shiftright(order, bits)
 
 
-def _combine(kind: str, before: Column, local: Column) -> Column:
-    if kind == "sum":
-        return F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0))
-    if kind == "max":
-        return F.greatest(before, local)
-    return F.least(before, local)
-
-
-def levels_for(df: DataFrame, order: str, bits: int | None = None) -> int:
-    """Number of block levels needed so that no window sees more than ``2**bits`` values.
-
-    Runs one small aggregate over the order column.
-    """
-    bits = _bits(bits)
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 1
-    lo, hi, level = int(row["lo"]), int(row["hi"]), 1
-    while (hi >> (bits * (level - 1))) - (lo >> (bits * (level - 1))) >= (1 << bits):
-        level += 1
-    return level
+def earlier_blocks(totals: DataFrame, by: Sequence[str], block: str, total: str, name: str) -> DataFrame:
+    """Replace ``total`` (one row per group and block) by ``name``, its sum over all earlier blocks."""
+    earlier = Window.partitionBy(*by).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*by, block, F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias(name))
 
 
-def scan_partitioned(df: DataFrame, by: Sequence[str], order: str, levels: int = 1,
-                     bits: int | None = None) -> DataFrame:
-    """Hash-partition rows the way :func:`running_totals` windows need them.
+def running_total(df: DataFrame, by: Sequence[str], order: str, value: str, name: str,
+                  bits: int = BLOCK_BITS) -> DataFrame:
+    """Add ``name`` (long): the sum of ``value`` over all earlier rows of the same group.
 
-    Windows, row-number de-duplication and running totals placed on the result
-    then share this one shuffle instead of adding their own.
+    ``order`` is a long column, unique within a group; null values add nothing.
     """
-    keys = [F.col(c) for c in by]
-    if levels > 1:
-        keys.append(F.shiftright(F.col(order), _bits(bits)))
-    return df.repartition(*keys) if keys else df
-
-
-def block_key(order: str, levels: int, bits: int | None = None) -> list[Column]:
-    """Extra window partition key that keeps windows inside one scan block."""
-    return [F.shiftright(F.col(order), _bits(bits))] if levels > 1 else []
-
-
-def running_totals(df: DataFrame, by: Sequence[str], order: str,
-                   aggs: dict[str, tuple[str, Column]], *, descending: bool = False,
-                   exclusive: bool = False, levels: int = 1,
-                   bits: int | None = None) -> DataFrame:
-    """Add running aggregates of ``aggs`` within ``by`` in ``order``.
-
-    ``aggs`` maps an output name to ``(kind, expression)``. Each output is the
-    aggregate over the rows of the same ``by`` group up to and including the
-    current row (``exclusive=True`` leaves the current row out). ``order`` must
-    be a long column unique within a group. ``levels`` comes from
-    :func:`levels_for`; with one level the result is a plain window.
-    """
-    by, bits = list(by), _bits(bits)
-    sort_col = F.col(order).desc() if descending else F.col(order).asc()
-    end = -1 if exclusive else Window.currentRow
-    if levels <= 1:
-        w = Window.partitionBy(*by).orderBy(sort_col).rowsBetween(Window.unboundedPreceding, end)
-        out = df.withColumns({name: _AGG[kind](expr).over(w) for name, (kind, expr) in aggs.items()})
-        if exclusive:
-            out = out.withColumns({name: F.coalesce(F.col(name), F.lit(0))
-                                   for name, (kind, _) in aggs.items() if kind == "sum"})
-        return out
-
-    blk = f"__blk{levels}"
-    with_blk = df.withColumn(blk, F.shiftright(F.col(order), bits))
-    # Running aggregate inside each block: a bounded window partition.
-    w = Window.partitionBy(*by, blk).orderBy(sort_col).rowsBetween(Window.unboundedPreceding, end)
-    local = with_blk.withColumns({f"__loc_{name}": _AGG[kind](expr).over(w)
-                                  for name, (kind, expr) in aggs.items()})
-    # One row per block, then the aggregate of all earlier blocks, recursively.
-    blocks = with_blk.groupBy(*by, blk).agg(*[_AGG[kind](expr).alias(f"__tot_{name}")
-                                              for name, (kind, expr) in aggs.items()])
-    prior = running_totals(
-        blocks, by, blk,
-        {f"__pre_{name}": (kind, F.col(f"__tot_{name}")) for name, (kind, _) in aggs.items()},
-        descending=descending, exclusive=True, levels=levels - 1, bits=bits,
-    ).drop(*[f"__tot_{name}" for name in aggs])
-    joined = local.join(prior, on=[*by, blk], how="left")
-    out = joined.withColumns({name: _combine(kind, F.col(f"__pre_{name}"), F.col(f"__loc_{name}"))
-                              for name, (kind, _) in aggs.items()})
-    out = out.drop(blk, *[f"__loc_{n}" for n in aggs], *[f"__pre_{n}" for n in aggs])
-    # The input appears both in the block windows and in the block totals; a
-    # chain of scans would double the plan each time. Cut the lineage here
-    # with a reliable checkpoint in the shared folder.
-    shared_dir(out.sparkSession)
-    return out.checkpoint(eager=True)
+    blocked = df.withColumn("__block", block_of(order, bits))
+    totals = blocked.groupBy(*by, "__block").agg(F.sum(value).alias("__total"))
+    before = earlier_blocks(totals, by, "__block", "__total", "__before")
+    inside = Window.partitionBy(*by, "__block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counted = blocked.withColumn("__inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return (counted.join(before, [*by, "__block"])
+            .select(*df.columns, (F.col("__before") + F.col("__inside")).cast("long").alias(name)))

@@ -1,13 +1,11 @@
 """From paragraph rows of archive exports to the typed article table.
 
 An export file is a sequence of paragraphs; articles are closed by an
-``End of Document`` line. The order inside a file comes only from ``para_no``,
-so every order-dependent step (article numbering, line numbers, tag fill-down,
-the dropped copyright line) is a running aggregate per file computed with
-:func:`presspanel.operators.scan.running_totals`. Those windows stay bounded
-when one bulk file holds a large share of all rows, and all of them share one
-shuffle of the paragraphs. Per-article results (header, metadata, body) are
-ordinary aggregates keyed by ``(file_name, art_no)``.
+``End of Document`` line, and the order comes only from ``para_no``. Only the
+article number depends on the whole file; it is counted in blocks of paragraph
+numbers (:mod:`presspanel.operators.scan`), so that one bulk file may hold a
+large share of all rows. All later steps look at one article at a time: windows
+and aggregates keyed by ``(file_name, art_no)``.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from presspanel.functions.dates import parse_german_date, parse_load_date
 from presspanel.functions.text import (clean_key, count_matches, has_visible_text, leading_int,
                                        normalize_section, page_number, page_prefix, squish)
-from presspanel.operators.scan import block_key, running_totals, scan_partitioned
+from presspanel.operators.scan import BLOCK_BITS, block_of, earlier_blocks, running_total
 
 # Marker lines of the export layout.
 EXPORT_SUFFIX = "DOCX"
@@ -34,8 +32,6 @@ ARTICLE_COLUMNS = ["file_name", "art_no", "title", "publication", "date", "secti
                    "page_section_prefix", "page", "issue", "length", "load_date", "byline",
                    "highlight", "text", "meta"]
 
-_BY = ["file_name"]
-
 
 def export_rows(raw: DataFrame) -> DataFrame:
     """Rows of files read by a run: names ending in ``DOCX`` (case-sensitive)."""
@@ -52,133 +48,90 @@ def export_file_index(raw: DataFrame, file_order: DataFrame) -> DataFrame:
     return counts.join(file_order, "file_name").select("file_name", "file_ord", "n_paragraphs")
 
 
-def clean_paragraphs(raw: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
-    """Ordered, de-duplicated, non-blank paragraphs of the read export files.
+def clean_paragraphs(raw: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """De-duplicated, non-blank paragraphs of the read export files.
 
     Rows repeating ``(file_name, para_no)`` are one paragraph: the one with the
     smallest text (binary order, nulls last) wins. Null, empty and white-space
-    only texts are dropped; text is not trimmed. The rows come out partitioned
-    for the per-file scans of :func:`segment_paragraphs`, so de-duplication and
-    all scans share one shuffle.
+    only texts are dropped; text is not trimmed.
+    """
+    return _numbered_delimiters(raw, bits).select("file_name", "para_no", "content_type", "text")
+
+
+def _numbered_delimiters(raw: DataFrame, bits: int) -> DataFrame:
+    """Clean paragraphs with their ``__block`` and ``__ends``, the earlier delimiters in that block.
+
+    De-duplication and counting share one shuffle and one sort by block.
     """
-    rows = scan_partitioned(export_rows(raw).select("file_name", "para_no", "content_type", "text"),
-                            _BY, "para_no", levels, bits)
-    first = Window.partitionBy(*_BY, *block_key("para_no", levels, bits), "para_no").orderBy(
-        F.col("text").asc_nulls_last(), F.col("content_type").asc_nulls_last())
-    return (rows.withColumn("__pick", F.row_number().over(first))
-            .filter((F.col("__pick") == 1) & has_visible_text("text"))
-            .drop("__pick"))
-
-
-#: Texts the segmentation looks at; every other line is ordinary content.
-_MARKERS = (END_OF_DOCUMENT, PDF_LINK, *BLOCK_HEADINGS)
-
-
-def segment_paragraphs(clean: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
-    """Number articles per file and tag each line, before articles are dropped.
-
-    Adds ``art_no`` (earlier ``End of Document`` lines of the file), ``kept``
-    (not a delimiter or PDF-link line), ``r`` (position among the article's
-    kept lines) and ``tx_type`` (title, meta, body or graphic, filled down).
-    The scans only read ``__mark`` (the text of a marker line, else null) and
-    ``__colon`` (the text has a ':'). With more than one block level every
-    scan is written to the shared folder, so the rows are narrowed to these
-    flags first; the text is joined back once the lines are known
-    (:func:`article_lines_from_segments`).
+    rows = export_rows(raw).select("file_name", "para_no", "content_type", "text",
+                                   block_of("para_no", bits).alias("__block"))
+    block = Window.partitionBy("file_name", "__block")
+    copies = block.orderBy("para_no", F.col("text").asc_nulls_last(), F.col("content_type").asc_nulls_last())
+    single = (rows.withColumn("__previous", F.lag("para_no").over(copies))
+              .filter(~F.col("para_no").eqNullSafe(F.col("__previous")) & has_visible_text("text")))
+    earlier = block.orderBy("para_no").rowsBetween(Window.unboundedPreceding, -1)
+    is_end = (F.col("text") == END_OF_DOCUMENT).cast("int")
+    return single.withColumn("__ends", F.coalesce(F.sum(is_end).over(earlier), F.lit(0))).drop("__previous")
+
+
+def segment_paragraphs(raw: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """Clean paragraphs with ``art_no``, the number of earlier ``End of Document`` lines in the file.
+
+    Delimiters are counted per block of paragraph numbers; a running sum over
+    one small row per block tells how many precede each block.
     """
-    df = clean.withColumns({"__mark": F.when(F.col("text").isin(*_MARKERS), F.col("text")),
-                            "__colon": F.col("text").contains(":")})
-    if levels > 1:
-        df = df.select("file_name", "para_no", "__mark", "__colon")
-    mark = F.col("__mark")
-    is_end = mark.eqNullSafe(END_OF_DOCUMENT).cast("int")
-    kept = ~F.coalesce(mark.isin(END_OF_DOCUMENT, PDF_LINK), F.lit(False))
-    df = df.withColumns({"__end": is_end, "kept": kept})
-    df = running_totals(df, _BY, "para_no", {
-        "__n_end": ("sum", F.col("__end")),
-        "__n_kept": ("sum", F.col("kept").cast("int")),
-    }, levels=levels, bits=bits)
-    df = df.withColumn("art_no", (F.col("__n_end") - F.col("__end")).cast("long"))
-    # Kept lines before this article: the kept count at the last delimiter so far.
-    df = running_totals(df, _BY, "para_no", {
-        "__base": ("max", F.when(F.col("__end") == 1, F.col("__n_kept"))),
-    }, levels=levels, bits=bits)
-    r = F.col("__n_kept") - F.coalesce(F.col("__base"), F.lit(0))
-    tag = (F.when(~F.col("kept"), F.lit(None).cast("string"))
-           .when(r == 1, "title").when(r == 4, "meta")
-           .when(mark.eqNullSafe("Body"), "body").when(mark.eqNullSafe("Graphic"), "graphic")
-           .when(mark.eqNullSafe("Classification"), "meta"))
-    df = df.withColumns({"r": r.cast("int"), "__tag": tag})
-    # Fill down: the latest tagged kept line at or before this one. The first
-    # line of every article is tagged, so the fill never crosses articles.
-    df = running_totals(df, _BY, "para_no", {
-        "__last": ("max", F.when(F.col("__tag").isNotNull(), F.struct("para_no", "__tag"))),
-    }, levels=levels, bits=bits)
-    df = df.withColumn("tx_type", F.when(F.col("kept"), F.col("__last.__tag")))
-    return df.drop("__n_kept", "__base", "__tag", "__last")
+    ends = F.when(F.col("text") == END_OF_DOCUMENT, F.col("para_no"))
+    totals = (export_rows(raw).groupBy("file_name", block_of("para_no", bits).alias("__block"))
+              .agg(F.count_distinct(ends).alias("__n")))
+    before = earlier_blocks(totals, ["file_name"], "__block", "__n", "__before")
+    return (_numbered_delimiters(raw, bits).join(before, ["file_name", "__block"])
+            .select("file_name", (F.col("__before") + F.col("__ends")).cast("long").alias("art_no"),
+                    "para_no", "text"))
 
 
 LINE_COLUMNS = ["file_name", "art_no", "line_no", "para_no", "tx_type", "text"]
 
 
-def article_lines_from_segments(seg: DataFrame, levels: int = 1, bits: int | None = None,
-                                texts: DataFrame | None = None) -> DataFrame:
-    """Keep articles with a body, drop block headings, graphics and the fourth line.
+def article_lines(segments: DataFrame) -> DataFrame:
+    """Lines of the articles with a body, tagged title, meta or body.
 
-    Returns ``file_name, art_no, line_no, para_no, tx_type, text, field``;
-    ``line_no`` numbers the remaining lines of each article from 1 and
-    ``field`` numbers metadata fields (a meta line with ':' opens one; see
-    :func:`metadata_fields`). When ``seg`` was narrowed (no ``text``), the
-    text comes from ``texts`` (``file_name, para_no, text``) by one join.
+    Block headings, graphics, delimiters, PDF links and each article's fourth
+    line are dropped. Returns ``file_name, art_no, line_no, para_no, tx_type,
+    text, field``; ``line_no`` numbers the remaining lines of each article from
+    1 and ``field`` numbers metadata fields (a meta line with ':' opens one; see
+    :func:`metadata_fields`). Every step looks at one article, so all of them
+    share one shuffle and one sort.
     """
-    body_art = F.when(F.col("kept") & (F.col("tx_type") == "body"), F.col("art_no"))
-    # Does the article have a body line at or before / at or after this row?
-    df = running_totals(seg, _BY, "para_no", {"__fwd": ("max", body_art)},
-                        levels=levels, bits=bits)
-    df = running_totals(df, _BY, "para_no", {"__bwd": ("min", body_art)},
-                        levels=levels, bits=bits, descending=True)
-    has_body = (F.col("__fwd") == F.col("art_no")) | (F.col("__bwd") == F.col("art_no"))
-    heading = F.coalesce(F.col("__mark").isin(*BLOCK_HEADINGS), F.lit(False))
-    remaining = (F.col("kept") & F.coalesce(has_body, F.lit(False))
-                 & ~heading & (F.col("tx_type") != "graphic"))
-    df = df.withColumn("__rem", remaining)
-    df = running_totals(df, _BY, "para_no", {"__c": ("sum", F.col("__rem").cast("int"))},
-                        levels=levels, bits=bits)
-    df = running_totals(df, _BY, "para_no", {
-        "__cbase": ("max", F.when(F.col("__end") == 1, F.col("__c"))),
-    }, levels=levels, bits=bits)
-    rr = F.col("__c") - F.coalesce(F.col("__cbase"), F.lit(0))
-    df = df.withColumn("__rr", rr).filter(F.col("__rem") & (F.col("__rr") != 4))
-    # Fields of the remaining meta lines: a running count of those with ':'.
-    opens = ((F.col("tx_type") == "meta") & F.col("__colon")).cast("int")
-    df = running_totals(df, _BY, "para_no", {"field": ("sum", opens)}, levels=levels, bits=bits)
-    line_no = F.when(F.col("__rr") > 4, F.col("__rr") - 1).otherwise(F.col("__rr")).cast("int")
-    df = df.withColumn("line_no", line_no)
-    if "text" not in df.columns:
-        if texts is None:
-            raise ValueError("narrowed segments need the paragraph texts")
-        df = df.join(texts.select("file_name", "para_no", "text"), ["file_name", "para_no"])
-    return df.select(*LINE_COLUMNS, "field")
-
-
-def article_lines(clean: DataFrame, levels: int = 1, bits: int | None = None) -> DataFrame:
-    """Paragraphs to tagged article lines (see :func:`article_lines_from_segments`)."""
-    return article_lines_from_segments(segment_paragraphs(clean, levels, bits), levels, bits,
-                                       texts=clean)
-
-
-def article_segments(seg: DataFrame, file_order: DataFrame, levels_files: int = 1) -> DataFrame:
+    article = Window.partitionBy("file_name", "art_no").orderBy("para_no")
+    so_far = article.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = article.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    text = F.col("text")
+    kept = segments.filter(~text.isin(END_OF_DOCUMENT, PDF_LINK))
+    tag = (F.when(F.col("__r") == 1, "title").when(F.col("__r") == 4, "meta")
+           .when(text == "Body", "body").when(text == "Graphic", "graphic")
+           .when(text == "Classification", "meta"))
+    tagged = (kept.withColumn("__r", F.row_number().over(article))
+              .withColumn("tx_type", F.last(tag, ignorenulls=True).over(so_far)))
+    with_body = (tagged.withColumn("__body", F.max(F.col("tx_type") == "body").over(whole))
+                 .filter(F.col("__body") & ~text.isin(*BLOCK_HEADINGS) & (F.col("tx_type") != "graphic")))
+    opens = ((F.col("tx_type") == "meta") & text.contains(":")).cast("int")
+    n = F.col("__n")
+    return (with_body.withColumn("__n", F.row_number().over(article)).filter(n != 4)
+            .withColumn("field", F.sum(opens).over(so_far))
+            .withColumn("line_no", F.when(n > 4, n - 1).otherwise(n).cast("int"))
+            .select(*LINE_COLUMNS, "field"))
+
+
+def article_segments(segments: DataFrame, file_order: DataFrame) -> DataFrame:
     """Running article id across all read files in file-name order.
 
     ``id`` counts all segments of earlier files plus ``art_no``; dropped
     articles keep their id, leaving gaps.
     """
-    segments = seg.select("file_name", "art_no").distinct()
-    per_file = (segments.groupBy("file_name").agg(F.count("*").alias("n_segments"))
-                .join(file_order, "file_name"))
-    offsets = running_totals(per_file, [], "file_ord", {"__off": ("sum", F.col("n_segments"))},
-                             exclusive=True, levels=levels_files)
-    return (segments.join(offsets.select("file_name", "__off"), "file_name")
+    found = segments.select("file_name", "art_no").distinct()
+    per_file = found.groupBy("file_name").agg(F.count("*").alias("n_segments")).join(file_order, "file_name")
+    offsets = running_total(per_file, [], "file_ord", "n_segments", "__off")
+    return (found.join(offsets.select("file_name", "__off"), "file_name")
             .select("file_name", "art_no", (F.col("__off") + F.col("art_no")).cast("long").alias("id")))
 
 
@@ -239,7 +192,7 @@ def _field_key_value(ftext: Column) -> tuple[Column, Column]:
 def metadata_fields(lines: DataFrame) -> DataFrame:
     """Meta lines to fields: a line with ':' opens one, others continue the last one.
 
-    Uses the ``field`` numbers of :func:`article_lines_from_segments`. Returns
+    Uses the ``field`` numbers of :func:`article_lines`. Returns
     ``file_name, art_no, field, key, value``; ``field`` orders the fields of
     an article.
     """
@@ -290,7 +243,7 @@ def _article_groups(lines: DataFrame) -> DataFrame:
     one row per field plus one row with header and body, (2) one row per
     metadata key with repeated keys joined in order, and (3) one row per
     article. All three are keyed by ``(file_name, art_no, ...)``, which the
-    per-file partitioning of the lines already satisfies, so no aggregate adds
+    partitioning of the lines by article already satisfies, so no aggregate adds
     a shuffle.
     """
     group = F.when(F.col("tx_type") == "meta", F.col("field")).otherwise(F.lit(-1)).alias("__g")

@@ -1,9 +1,4 @@
-"""Article parsing in scan blocks gives the same rows as parsing whole files.
-
-A bulk export whose paragraph numbers span more than one block is scanned
-block by block, with block prefixes carried up a level. Small blocks force
-that path on the test tables, where every file otherwise fits in one block.
-"""
+"""Article parsing does not depend on how paragraph numbers fall into counting blocks."""
 
 from __future__ import annotations
 
@@ -15,12 +10,21 @@ from compare import diff, spark_rows
 from presspanel.jobs import articles as ja
 
 
-@pytest.mark.parametrize("folder, bits, levels", [("odd", 6, 2), ("sf0.001", 4, 3)])
-def test_blocked_parse_matches_single_block(spark, data_dir, folder, bits, levels):
+@pytest.mark.parametrize("folder, bits", [("odd", 6), ("sf0.001", 4)])
+def test_small_blocks_give_the_same_articles(spark, data_dir, folder, bits):
     root = os.path.join(data_dir, folder)
-    whole = ja.ArticleInputs(spark, root)
-    blocked = ja.ArticleInputs(spark, root, bits=bits)
-    assert (whole.levels, blocked.levels) == (1, levels)
+    whole, blocked = ja.ArticleInputs(spark, root), ja.ArticleInputs(spark, root, bits=bits)
     for build in (lambda i: i.lines, lambda i: i.metadata(), lambda i: i.articles(keep_raw=True)):
         got, want = spark_rows(build(blocked)), spark_rows(build(whole))
         assert got == want, diff(got, want)
+
+
+def test_a_file_of_many_blocks(spark):
+    # A made-up export of 20,000 equal articles of seven lines, with gaps between paragraph numbers.
+    lines = ["Titel", "Blatt", "3. März 2021", "Copyright", "Section: A", "Body", "Text.", "End of Document"]
+    text = "element_at(array(" + ", ".join(f"'{x}'" for x in lines) + "), cast(id % 8 + 1 as int)) as text"
+    raw = spark.range(160_000).selectExpr("'bulk.DOCX' as file_name", "id * 5 as para_no", "'paragraph' as content_type",
+                                          "'Normal' as style_name", text)
+    found = ja.ArticleInputs(spark, raw=raw).articles()
+    row = found.selectExpr("count(*)", "count(distinct art_no)", "min(art_no)", "max(art_no)", "count_if(text = 'Text.')").first()
+    assert tuple(row) == (20_000, 20_000, 0, 19_999, 20_000)

@@ -1,4 +1,4 @@
-"""Blocked running aggregates equal plain windows, whatever the block size."""
+"""Blocked running totals equal plain windows, whatever the block size."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from presspanel.operators.ordinal import global_ordinal
-from presspanel.operators.scan import levels_for, running_totals
+from presspanel.operators.scan import running_total
 
 rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 5000),
                                    st.integers(-3, 3)), min_size=1, max_size=60,
@@ -16,24 +16,13 @@ rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers
 
 
 @settings(max_examples=8, deadline=None)
-@given(rows=rows_strategy, bits=st.sampled_from([1, 3, 16]), exclusive=st.booleans())
-def test_blocked_scan_matches_window(spark, rows, bits, exclusive):
+@given(rows=rows_strategy, bits=st.sampled_from([1, 3, 16]))
+def test_running_total_matches_window(spark, rows, bits):
     df = spark.createDataFrame(rows, "g string, o long, x int")
-    levels = levels_for(df, "o", bits)
-    got = running_totals(df, ["g"], "o", {"s": ("sum", F.col("x")), "m": ("max", F.col("x")),
-                                          "n": ("min", F.col("x"))},
-                         exclusive=exclusive, levels=levels, bits=bits)
-    end = -1 if exclusive else 0
-    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, end)
-    want = df.select("g", "o", F.coalesce(F.sum("x").over(w), F.lit(0)).alias("s"),
-                     F.max("x").over(w).alias("m"), F.min("x").over(w).alias("n"))
-    assert sorted(got.select("g", "o", "s", "m", "n").collect()) == sorted(want.collect())
-
-
-def test_descending_scan(spark):
-    df = spark.createDataFrame([("a", i, 1) for i in range(40)], "g string, o long, x int")
-    got = running_totals(df, ["g"], "o", {"s": ("sum", F.col("x"))}, descending=True, levels=3, bits=2)
-    assert {r.o: r.s for r in got.collect()} == {i: 40 - i for i in range(40)}
+    got = running_total(df, ["g"], "o", "x", "s", bits)
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("g", "o", "x", F.coalesce(F.sum("x").over(w), F.lit(0)).alias("s"))
+    assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_global_ordinal(spark):
