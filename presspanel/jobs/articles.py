@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from presspanel.operators.ordinal import global_ordinal
 from presspanel.operators.scan import BLOCK_BITS
 from presspanel.plans import articles as A
+from presspanel.plans import panel as P
+from presspanel.plans import political as L
 from presspanel.plans import reports as R
 from presspanel.plans import text as X
 from presspanel.session import job_dir, shared_dir
 from presspanel.sources import review as RV
 from presspanel.sources import store
-from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, SECTION_REVIEW,
-                                       is_folder, read_table, table_path, table_version)
+from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, OUTLET_IDEOLOGY, SECTION_REVIEW,
+                                       SENTIMENT_LEXICON, WAVES, is_folder, read_table, table_path, table_version,
+                                       wave_table)
 
 
 class ArticleInputs:
@@ -108,6 +111,16 @@ def split_section(spark: SparkSession, root: str) -> DataFrame:
     return A.split_section(ArticleInputs(spark, root).metadata())
 
 
+#: Part of the stored article table's place; raise it when parsing gives other articles than before.
+ARTICLE_FORMAT = 1
+
+
+def _article_folder(spark: SparkSession, root: str) -> str:
+    """Where the article table of the current content of the paragraph table is stored."""
+    version = (ARTICLE_FORMAT, *table_version(spark, table_path(root, EXPORT_PARAGRAPHS)))
+    return os.path.join(shared_dir(spark), "presspanel", "articles", hashlib.sha256(repr(version).encode()).hexdigest()[:16])
+
+
 def parse_articles(spark: SparkSession, root: str) -> DataFrame:
     """Parse the DOCX exports, write the article table and return the stored articles.
 
@@ -116,10 +129,21 @@ def parse_articles(spark: SparkSession, root: str) -> DataFrame:
     have three lines, with ``n_header_lines``, for fixing by hand.
     """
     rows = A.articles_for_landing(ArticleInputs(spark, root).lines)
-    landed = store.land(rows, job_dir(spark, "articles"), partition_by=["status"])
+    landed = store.land(rows, _article_folder(spark, root), partition_by=["status"])
     return _accepted(landed, A.ARTICLE_COLUMNS)
 
 
+def stored_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article table as an earlier job stored it; parsed anew if the paragraph table has changed since."""
+    folder = store.latest_snapshot(spark, _article_folder(spark, root))
+    if folder is None:
+        return parse_articles(spark, root)
+    accepted = os.path.join(folder, f"status={A.ACCEPTED}")
+    if not store.exists(spark, accepted):
+        return parse_articles(spark, root)
+    return spark.read.parquet(accepted).select(*A.ARTICLE_COLUMNS)
+
+
 def metadata_key_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Which metadata keys occur, in how many articles, and how often without a value."""
     meta = ArticleInputs(spark, root).metadata()
@@ -129,18 +153,18 @@ def metadata_key_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
     """Groups of articles repeated across overlapping exports, named by their first copy."""
-    return R.duplicate_articles(ArticleInputs(spark, root).articles())
+    return R.duplicate_articles(stored_articles(spark, root))
 
 
 def section_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Write the ordered section inventory as a review table and return it in that order."""
-    inventory = R.section_inventory(ArticleInputs(spark, root).articles())
+    inventory = R.section_inventory(stored_articles(spark, root))
     return R.order_inventory(store.land(inventory, job_dir(spark, "section_inventory")))
 
 
 def export_section_review(spark: SparkSession, root: str) -> DataFrame:
     """Write the inventory as a review file for hand coding and return the rows read back."""
-    inventory = R.section_inventory(ArticleInputs(spark, root).articles())
+    inventory = R.section_inventory(stored_articles(spark, root))
     path = RV.write_review_table(inventory, job_dir(spark, "section_review"))
     return RV.read_review_table(spark, path)
 
@@ -173,17 +197,17 @@ def political_share_by_outlet(spark: SparkSession, root: str) -> DataFrame:
 
 def boilerplate_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """How often each text is an article's first or last paragraph, per publication."""
-    return R.boilerplate_paragraphs(ArticleInputs(spark, root).articles())
+    return R.boilerplate_paragraphs(stored_articles(spark, root))
 
 
-def search_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Articles whose body text matches the default search pattern."""
-    return R.search_articles(ArticleInputs(spark, root).articles())
+def search_articles(spark: SparkSession, root: str, pattern: str = R.DEFAULT_SEARCH_PATTERN) -> DataFrame:
+    """Articles whose body text contains a match of ``pattern``."""
+    return R.search_articles(stored_articles(spark, root), pattern)
 
 
 def articles_by_outlet_month(spark: SparkSession, root: str) -> DataFrame:
     """Articles per publication and calendar month, with distinct (title, text) pairs."""
-    return R.articles_by_outlet_month(ArticleInputs(spark, root).articles())
+    return R.articles_by_outlet_month(stored_articles(spark, root))
 
 
 def unparsed_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -198,19 +222,19 @@ def section_layout_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def political_articles(spark: SparkSession, root: str) -> DataFrame:
     """Articles from sections the coders marked political."""
-    return R.political_articles(ArticleInputs(spark, root).articles(),
+    return R.political_articles(stored_articles(spark, root),
                                 read_table(spark, root, SECTION_REVIEW))
 
 
 def article_store(spark: SparkSession, root: str) -> DataFrame:
     """Save the article table as a new snapshot and read the latest snapshot back."""
     path = job_dir(spark, "articles")
-    store.write_snapshot(ArticleInputs(spark, root).articles(), path)
+    store.write_snapshot(stored_articles(spark, root), path)
     return store.read_latest(spark, path)
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
-    return X.prepare_text(ArticleInputs(spark, root).articles(), read_table(spark, root, OUTLET_CODES))
+    return X.prepare_text(stored_articles(spark, root), read_table(spark, root, OUTLET_CODES))
 
 
 def prepare_text(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +267,33 @@ def build_corpus(spark: SparkSession, root: str) -> DataFrame:
     return X.build_corpus(_texts(spark, root))
 
 
+def article_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Count and tf-idf weight of every word of every article."""
+    return X.article_terms(X.build_corpus(_texts(spark, root)))
+
+
+def political_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned texts of political articles for later text jobs and return them."""
+    corpus = L.political_corpus(stored_articles(spark, root), read_table(spark, root, SECTION_REVIEW),
+                                read_table(spark, root, OUTLET_CODES))
+    return store.land(corpus, job_dir(spark, "political_corpus"))
+
+
+def _scored_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return L.article_sentiment(political_corpus(spark, root), read_table(spark, root, SENTIMENT_LEXICON))
+
+
+def outlet_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sentiment of each outlet's political articles beside the outlet's political position."""
+    return L.outlet_sentiment(_scored_corpus(spark, root), read_table(spark, root, OUTLET_IDEOLOGY))
+
+
+def coverage_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Amount and tone of each outlet's political coverage between two panel waves."""
+    waves = {w: read_table(spark, root, wave_table(w)) for w in WAVES}
+    return L.coverage_by_wave(_scored_corpus(spark, root), P.field_start_per_wave(waves))
+
+
 def incremental_article_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export paragraphs into an upserted article table and return the table.
 

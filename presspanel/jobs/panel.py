@@ -148,6 +148,17 @@ def panel_missing_codes(spark: SparkSession, root: str) -> DataFrame:
     return P.panel_missing_codes(read_waves(spark, root))
 
 
+def rating_change(spark: SparkSession, root: str) -> DataFrame:
+    """How the same respondents' candidate ratings change from one wave to the next."""
+    return P.rating_change(read_waves(spark, root))
+
+
+def answer_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled frequency tables of all answers per wave."""
+    labels, _ = C.repaired_codebook(spark, *_codebook(spark, root, land=False))
+    return P.answer_frequencies(read_waves(spark, root), labels)
+
+
 def harmonize_panel(spark: SparkSession, root: str) -> DataFrame:
     """Write the long panel, the repaired codebook and the long-column labels; return the panel.
 

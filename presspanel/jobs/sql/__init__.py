@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PARTS = ["waves_long", "long", "starts", "cb_variables", "cb_labels", "repaired", "conflicts",
+_PARTS = ["cells", "waves_long", "long", "starts", "cb_variables", "cb_labels", "repaired", "conflicts",
           "lines", "metadata", "header", "articles", "texts", "sentences"]
 
 

@@ -379,19 +379,65 @@ def sex_consistency(waves: Mapping[int, DataFrame], column: str = "kpx_2280") ->
     return per.filter(F.size("sex_values") >= 2)
 
 
-def panel_missing_codes(waves: Mapping[int, DataFrame], cross_wave: tuple[str, ...] = ("kpx_2280",)) -> DataFrame:
-    """Per wave and answer column: null, negative (missing codes), zero and positive counts.
-
-    The answer cells of all waves are unpivoted to ``(wave, variable, v)`` and
-    counted in one aggregate; its partial step runs before the shuffle.
-    """
-    parts = []
+def answer_cells(waves: Mapping[int, DataFrame],
+                 cross_wave: tuple[str, ...] = ("kpx_2280",)) -> tuple[DataFrame, list[tuple[int, str]]]:
+    """All answers as rows ``(wave, variable, v)``, and the wave and name of each answer column."""
+    parts, columns = [], []
     for w, df in sorted(waves.items()):
         cols = answer_items(df, w) + [c for c in cross_wave if c in df.columns]
         cells = df.selectExpr(f"{w} AS wave", *[f"CAST({_q(c)} AS double) AS {_q(c)}" for c in cols])
         parts.append(cells.unpivot(["wave"], cols, "variable", "v"))
+        columns += [(w, c) for c in cols]
+    return _union(parts), columns
+
+
+def panel_missing_codes(waves: Mapping[int, DataFrame]) -> DataFrame:
+    """Per wave and answer column: null, negative (missing codes), zero and positive counts."""
     v = F.col("v")
-    return (_union(parts).groupBy("wave", "variable")
+    return (answer_cells(waves)[0].groupBy("wave", "variable")
             .agg(F.count("*").alias("n_rows"), F.count_if(v.isNull()).alias("n_null"),
                  F.count_if(v < 0).alias("n_negative"), F.count_if(v == 0).alias("n_zero"),
                  F.count_if(v > 0).alias("n_positive")))
+
+
+def rating_change(waves: Mapping[int, DataFrame], contains: str = SCALOMETER) -> DataFrame:
+    """Ratings of the respondents who rated a candidate both in a wave and in the one before.
+
+    Per item and wave: their number, their mean codes in both waves, and how many
+    rated higher and lower than before. Only codes above 0 are ratings.
+    """
+    parts = []
+    for w in sorted(waves):
+        stems = [stem_of(c, w) for c in answer_items(waves[w], w)
+                 if contains in c and f"kp{w - 1}_{stem_of(c, w)}" in waves.get(w - 1, waves[w]).columns]
+        if not stems:
+            continue
+        before = waves[w - 1].select("lfdn", *[f"kp{w - 1}_{s}" for s in stems])
+        pairs = waves[w].select("lfdn", *[f"kp{w}_{s}" for s in stems]).join(before, "lfdn")
+        parts.append(pairs.select(F.lit(w).alias("wave"), F.inline(F.array(*[
+            F.struct(F.lit("v" + s).alias("politician"), F.col(f"kp{w - 1}_{s}").cast("double").alias("before"),
+                     F.col(f"kp{w}_{s}").cast("double").alias("after")) for s in stems]))))
+    return (_union(parts).where("before > 0 and after > 0").groupBy("politician", "wave")
+            .agg(F.count("*").alias("n"), F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"),
+                 F.count_if(F.col("after") > F.col("before")).alias("n_up"),
+                 F.count_if(F.col("after") < F.col("before")).alias("n_down")))
+
+
+def answer_frequencies(waves: Mapping[int, DataFrame], labels: DataFrame) -> DataFrame:
+    """How often each code was given per wave and answer column, with its label.
+
+    Codes that are labelled but never given have ``n`` 0; codes without a label and
+    null answers are listed too. ``share`` is of all answers with codes of 0 or more.
+    ``labels`` has ``wave``, ``name``, ``code`` and ``label``.
+    """
+    cells, columns = answer_cells(waves)
+    given = cells.groupBy("wave", "variable", F.col("v").alias("code")).agg(F.count("*").alias("n"))
+    named = labels.select(F.col("wave").cast("int").alias("wave"), F.col("name").alias("variable"),
+                          F.col("code").cast("double").alias("code"), "label")
+    asked = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(c).alias("c")) for w, c in columns])
+    named = named.where(F.array_contains(asked, F.struct(F.col("wave").alias("w"), F.col("variable").alias("c"))))
+    both = given.join(named, ["wave", "variable", "code"], "full").withColumn("n", F.coalesce("n", F.lit(0)))
+    valid = F.col("code") >= 0
+    total = F.sum(F.when(valid, F.col("n"))).over(Window.partitionBy("wave", "variable"))
+    return both.select("wave", "variable", "code", "label", "n",
+                       F.when(valid, F.try_divide("n", total)).alias("share"))

@@ -123,13 +123,17 @@ def section_layout_audit(articles_raw: DataFrame) -> DataFrame:
             .withColumn("has_layout", F.when(F.col("k").isNotNull(), F.col("k").isin(1, 2, 3))))
 
 
-def political_articles(articles: DataFrame, review: DataFrame) -> DataFrame:
-    """Articles from sections that coders marked political (``pol`` = 1).
+def in_political_sections(articles: DataFrame, review: DataFrame) -> DataFrame:
+    """The articles, with all columns, from sections that coders marked political (``pol`` = 1).
 
     A semi-join on the four inventory keys with null equal to null, so an
     article is kept once however many review rows match.
     """
     political = review.filter(F.col("pol") == 1).select(*INVENTORY_KEYS).distinct()
     cond = [articles[k].eqNullSafe(political[k]) for k in INVENTORY_KEYS]
-    return (articles.join(political, cond, "left_semi")
-            .select("file_name", "art_no", "publication", "section", "date"))
+    return articles.join(political, cond, "left_semi")
+
+
+def political_articles(articles: DataFrame, review: DataFrame) -> DataFrame:
+    """Key, publication, section and date of the articles from political sections."""
+    return in_political_sections(articles, review).select("file_name", "art_no", "publication", "section", "date")

@@ -24,6 +24,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version below ``path`` and return the version folder."""
     version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"

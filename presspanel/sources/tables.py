@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 EXPORT_PARAGRAPHS = "export_paragraphs"
 SECTION_REVIEW = "section_review"
 OUTLET_CODES = "outlet_codes"
+OUTLET_IDEOLOGY = "outlet_ideology"
+SENTIMENT_LEXICON = "sentiment_lexicon"
 SURVEY_VARIABLES = "survey_variables"
 SURVEY_VALUE_LABELS = "survey_value_labels"
 
