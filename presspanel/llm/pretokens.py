@@ -25,7 +25,7 @@ from pyspark import Broadcast
 
 _BORDER = re.compile(r"(?= \S)")
 #: A full cache is emptied; longer pieces are tokenized each time.
-CACHE_ENTRIES, LONGEST_CACHED = 1_000_000, 64
+CACHE_ENTRIES, LONGEST_CACHED = 300_000, 64
 #: How byte-level BPE splits text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
