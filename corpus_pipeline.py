@@ -20,6 +20,8 @@ from presspanel.sources.tables import read_table
 
 #: A document whose words fit all languages about equally well has a lower score than this.
 LEAST_LANGUAGE_SCORE = 0.35
+#: The score counts only where the model knows at least this share of the words.
+LEAST_KNOWN_WORDS = 0.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +30,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_identification(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language."""
-    found = with_language(docs, learn_languages(docs), "__language")
-    return found.where(F.col("__language.score") >= LEAST_LANGUAGE_SCORE).select(docs.columns)
+    """Drop documents without letters and those whose words fit no language better than the others.
+
+    Documents in a language that no label names stay, and so do all with letters
+    if there are no labels to learn from.
+    """
+    found, language = with_language(docs, learn_languages(docs), "__language"), F.col("__language")
+    fits = (language.known < LEAST_KNOWN_WORDS) | (language.score >= LEAST_LANGUAGE_SCORE)
+    return found.where(language.known.isNotNull() & fits).select(docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

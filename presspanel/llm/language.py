@@ -73,7 +73,10 @@ class LanguageModel:
     levels: list[tuple[np.ndarray, np.ndarray]]
 
     def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Mean log frequency of the words of each text by language, and which texts have letters."""
+        """Mean log frequency of the words of each text by language, and the share of its words that the model knows.
+
+        The share is NaN for texts without letters.
+        """
         part = _Slice(texts)
         total = np.zeros((len(texts), len(self.languages)))
         unknown, scored = np.arange(len(part.starts)), np.zeros(len(texts))
@@ -90,8 +93,9 @@ class LanguageModel:
                 total[:, k] += np.bincount(part.rows[word], values[at, k] * share, minlength=len(texts))
             scored += np.bincount(part.rows[word], share, minlength=len(texts))
             unknown = unknown[n[unknown] == 0]
-        letters = np.bincount(part.rows, minlength=len(texts)) > 0
-        return total / np.maximum(scored, 1)[:, None], letters
+        count = np.bincount(part.rows, minlength=len(texts))
+        known = np.where(count > 0, scored / np.maximum(count, 1), np.nan)
+        return total / np.maximum(scored, 1)[:, None], known
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -139,24 +143,27 @@ def with_language(documents: DataFrame, model: LanguageModel, name: str = "langu
     """Add the struct ``name``: the most likely language ``lang`` of each whole text and its ``score`` (0 to 1).
 
     Texts without letters, null texts and all texts under an empty model get
-    ``und`` and 0. Ties go to the language first in the alphabet. All other
+    ``und`` and 0. ``known`` is the share of the words that the model can judge, also
+    by their letters alone; it is null for texts without letters. Ties go to the language first in the alphabet. All other
     columns stay; one called ``name`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,known:double>")
     def identify(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
+        langs, scores, shares = [], [], []
         for part in _parts(texts):
+            means, known = shared.value.scores(part)
+            shares += known.tolist()
             if not shared.value.languages:
                 langs, scores = langs + ["und"] * len(part), scores + [0.0] * len(part)
                 continue
-            means, letters = shared.value.scores(part)
-            odds = np.exp(means - means.max(axis=1, keepdims=True))
+            letters, odds = ~np.isnan(known), np.exp(means - means.max(axis=1, keepdims=True))
             langs += [shared.value.languages[k] if ok else "und" for k, ok in zip(means.argmax(axis=1), letters)]
             scores += np.where(letters, odds.max(axis=1) / odds.sum(axis=1), 0.0).tolist()
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                          names=["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+             pa.array(shares, pa.float64(), from_pandas=True)], names=["lang", "score", "known"])
 
     return documents.withColumn(name, identify.asNondeterministic()("text"))
 

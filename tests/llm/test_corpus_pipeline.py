@@ -42,3 +42,15 @@ def test_stages_keep_the_columns_and_drop_documents(spark, data_dir, folder):
         assert kept.columns == documents.columns, name
         assert kept.count() <= documents.count()
         assert stage(spark, documents.limit(0), root).count() == 0, name
+
+
+def test_documents_stay_without_language_labels(spark):
+    # Texts made up for the test.
+    texts = ["The old mill by the river was sold", "Старая мельница у реки продана", "12 345 !?", "", None]
+    table = spark.createDataFrame([(k, None, text) for k, text in enumerate(texts)], "doc_id long, lang string, text string")
+    kept = corpus_pipeline.language_identification(spark, table, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    labelled = [(10, "en", "the old mill was sold"), (11, "de", "die alte Mühle ist verkauft"),
+                (12, "fr", "le vieux moulin est vendu")]
+    kept = corpus_pipeline.language_identification(spark, table.union(spark.createDataFrame(labelled, table.schema)), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 10, 11, 12]
