@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from presspanel.llm.components import connected_components
-from presspanel.session import shared_dir
+from presspanel.session import job_dir, shared_dir
 from presspanel.sources.tables import read_table
 
 #: Blocks of the grid: first segment, number of segments, Manhattan distance to look within.
@@ -102,12 +102,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = 4)
 
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = 4) -> DataFrame:
-    """The documents without those that a near-duplicate with a smaller key stands for; all columns stay.
+    """One document of each group of near-duplicates, the one with the smallest key; all columns stay.
 
-    Rows with a null key stay, as nothing tells which document they are.
+    Rows are told apart by a number that is stored with them, so a key may be
+    null (it comes last) or occur more than once.
     """
-    extra = near_duplicates(documents, key, shingle).where(F.col(key) != F.col("component")).select(key)
-    return documents.join(extra, key, "left_anti").select(documents.columns)
+    path = job_dir(documents.sparkSession, "numbered_documents")
+    documents.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = documents.sparkSession.read.parquet(path)
+    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    extra = (near_duplicates(stored.select(order.alias("__order"), "text"), "__order", shingle)
+             .where("__order.row != component.row").select(F.col("__order.row").alias("__row")))
+    return stored.join(extra, "__row", "left_anti").select(documents.columns)
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -100,11 +100,20 @@ def test_near_duplicates_against_all_pairs(spark):
     assert all(row.fingerprint % (1 << 64) == prints[row.doc_id] and row.component == want[row.doc_id]
                for row in found if row.doc_id is not None)
     assert len(set(want.values())) < len(texts) - 12
-    kept = without_near_duplicates(table.withColumn("fingerprint", F.lit("stays"))).where("doc_id is not null")
-    assert {row.doc_id for row in kept.collect()} == set(want.values())
+    kept = without_near_duplicates(table.withColumn("fingerprint", F.lit("stays")))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(want.values()))
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    one, two, three = (" ".join(text(80, seed)) for seed in (1, 2, 3))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three), (None, one)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(str, kept.collect())) == sorted(
+        map(str, spark.createDataFrame([(1, one), (2, two), (None, three)], kept.schema).collect()))
+    assert without_near_duplicates(kept.limit(0)).count() == 0
+
+
 def test_edit_distance_inside_a_text():
     pick = np.random.default_rng(6)
     for _ in range(80):
