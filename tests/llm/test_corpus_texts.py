@@ -105,6 +105,17 @@ def test_quality_measures_and_verdict(spark, odd):
     assert not kept[4000] and not kept[5000] and not kept[0]
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 30, 99, 100, 150])
+def test_clean_texts_of_small_languages_stay(spark, count):
+    greek = "οι άνθρωποι της πόλης πήγαν να δουν τους παλιούς φίλους τους και πέρασαν πολύ καλά μαζί εκεί".split()
+    pick = random.Random(8)
+    varied = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(2, 9))) for _ in range(3000)]
+    rows = [("en", sentence(varied, 80, k)) for k in range(300)]
+    rows += [("el", sentence(greek, 80, k)) for k in range(count)]
+    found = with_verdict(spark.createDataFrame(rows, "lang string, text string"))
+    assert found.where("quality.kept").count() == len(rows)
+
+
 def test_model_probabilities_add_up():
     random_grams = np.random.default_rng(3).integers(0, CLASSES ** 4, 4000)
     grams, counts = np.unique(random_grams % 9999, return_counts=True)
