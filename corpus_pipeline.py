@@ -19,7 +19,8 @@ from presspanel.session import job_dir
 from presspanel.sources.tables import read_table
 
 #: A document whose words fit all languages about equally well has a lower score than this.
-LEAST_LANGUAGE_SCORE = 0.35
+#: With many languages the limit is TIMES_CHANCE times the score of a text that fits all equally.
+LEAST_LANGUAGE_SCORE, TIMES_CHANCE = 0.35, 1.4
 #: The score counts only where the model knows at least this share of the words.
 LEAST_KNOWN_WORDS = 0.5
 
@@ -35,8 +36,10 @@ def language_identification(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents in a language that no label names stay, and so do all with letters
     if there are no labels to learn from.
     """
-    found, language = with_language(docs, learn_languages(docs), "__language"), F.col("__language")
-    fits = (language.known < LEAST_KNOWN_WORDS) | (language.score >= LEAST_LANGUAGE_SCORE)
+    model, language = learn_languages(docs), F.col("__language")
+    found = with_language(docs, model, "__language")
+    least = min(LEAST_LANGUAGE_SCORE, TIMES_CHANCE / max(1, len(model.languages)))
+    fits = (language.known < LEAST_KNOWN_WORDS) | (language.score >= least)
     return found.where(language.known.isNotNull() & fits).select(docs.columns)
 
 

@@ -2,12 +2,13 @@
 
 A word that the model knows is scored by its log frequency in each language. For
 an unknown word the longest n-grams of which the model knows any decide. The
-model is learned from a sample of labelled documents and holds a bounded number
-of words and n-grams, so it can be sent to every worker.
+model is learned from a sample of the documents of every language and holds the
+most frequent words and n-grams of each, so it can be sent to every worker.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,8 +22,12 @@ from presspanel.llm import words as W
 from presspanel.session import shared_dir
 from presspanel.sources.tables import read_table
 
-#: Labelled documents to learn from (about); entries for words and for each n-gram length; languages at most.
-SAMPLE_DOCUMENTS, TABLE_ENTRIES, MOST_LANGUAGES = 20_000, 50_000, 64
+#: Documents of each language to learn from (about; all if there are fewer).
+SAMPLE_DOCUMENTS = 5_000
+#: Entries of each language for words and for each n-gram length: most, fewest, and about how many for all together.
+MOST_ENTRIES, LEAST_ENTRIES, ALL_ENTRIES = 25_000, 1_000, 400_000
+#: Pairs of a feature and a language that are added up at once.
+BLOCK = 1 << 21
 #: Lengths of the n-grams that unknown words fall back to, in this order. Level 0 are whole words.
 LEVELS = (0, 5, 4, 3, 2, 1)
 
@@ -65,77 +70,119 @@ def _parts(column: pa.Array) -> Iterator[list[str | None]]:
         yield part
 
 
+@dataclass(frozen=True)
+class LanguageLevel:
+    """Sorted feature hashes; ``langs`` and ``gains`` of feature k stand from ``first[k]`` to ``first[k + 1]``.
+
+    A gain is the log frequency of a feature in a language above that of a feature it lacks.
+    """
+
+    keys: np.ndarray
+    first: np.ndarray
+    langs: np.ndarray
+    gains: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, and for each level sorted feature hashes with log frequencies by language."""
+    """Languages, and their features for each of LEVELS."""
 
     languages: list[str]
-    levels: list[tuple[np.ndarray, np.ndarray]]
+    levels: list[LanguageLevel]
 
     def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Mean log frequency of the words of each text by language, and the share of its words that the model knows.
+        """Mean gain of the words of each text by language, and the share of its words that the model knows.
 
         The share is NaN for texts without letters.
         """
-        part = _Slice(texts)
-        total = np.zeros((len(texts), len(self.languages)))
+        part, size = _Slice(texts), len(self.languages)
+        total = np.zeros(len(texts) * size)
         unknown, scored = np.arange(len(part.starts)), np.zeros(len(texts))
-        for level, (keys, values) in zip(LEVELS, self.levels):
-            if not len(unknown) or not len(keys):
+        for level, table in zip(LEVELS, self.levels):
+            if not len(unknown) or not len(table.keys):
                 continue
             hashes, word = part.features(level, unknown)
-            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-            hit = keys[at] == hashes
+            at = np.minimum(np.searchsorted(table.keys, hashes), len(table.keys) - 1)
+            hit = table.keys[at] == hashes
             at, word = at[hit], word[hit]
             n = np.bincount(word, minlength=len(part.starts))
-            share = 1 / n[word]
-            for k in range(len(self.languages)):
-                total[:, k] += np.bincount(part.rows[word], values[at, k] * share, minlength=len(texts))
-            scored += np.bincount(part.rows[word], share, minlength=len(texts))
+            share, row = 1 / n[word], part.rows[word]
+            for k in range(0, len(at), max(1, BLOCK // size)):
+                block = slice(k, k + max(1, BLOCK // size))
+                count = table.first[at[block] + 1] - table.first[at[block]]
+                entry = W.spread(table.first[at[block]], count)
+                total += np.bincount(np.repeat(row[block] * size, count) + table.langs[entry],
+                                     table.gains[entry] * np.repeat(share[block], count), minlength=len(total))
+            scored += np.bincount(row, share, minlength=len(texts))
             unknown = unknown[n[unknown] == 0]
         count = np.bincount(part.rows, minlength=len(texts))
         known = np.where(count > 0, scored / np.maximum(count, 1), np.nan)
-        return total / np.maximum(scored, 1)[:, None], known
+        return total.reshape(len(texts), size) / np.maximum(scored, 1)[:, None], known
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each feature occurs in the texts (first column) of each language (second column, a number)."""
+    for batch in batches:
+        lang, done = batch.column(1).to_numpy(), 0
+        for texts in _parts(batch.column(0)):
+            part, of_row = _Slice(texts), lang[done:done + len(texts)]
+            done += len(texts)
+            for k in np.unique(of_row):
+                chosen = np.flatnonzero((of_row == k)[part.rows])
+                for level in LEVELS:
+                    keys, n = np.unique(part.features(level, chosen)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(keys), level, np.int32)), pa.array(keys.view(np.int64)),
+                         pa.array(np.full(len(keys), k, np.int32)), pa.array(n.astype(np.int64))],
+                        names=["level", "key", "lang", "n"])
+
+
+def _least_counts(counted: DataFrame, entries: int) -> list[tuple[int, int, int, int]]:
+    """Level, language, the count from which on at most ``entries`` features occur, and the sum of all counts.
+
+    Features with equal counts are taken or left together. Single letters are few enough to be taken in any language.
+    """
+    groups = defaultdict(list)
+    for row in counted.groupBy("level", "lang", "n").agg(F.count("*").alias("features")).collect():
+        groups[row.level, row.lang].append((row.n, row.features))
+    out = []
+    for (level, lang), sizes in groups.items():
+        n, features = np.array(sorted(sizes, reverse=True)).T
+        taken = int((np.cumsum(features) <= entries).sum())
+        out.append((level, lang, int(n[taken - 1]) if taken else int(n[0]) + 1, int((n * features).sum())))
+    return out
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows without a language teach nothing."""
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    languages = sorted(row.lang for row in counts[:MOST_LANGUAGES])
+    """Learn every language that occurs from ``text`` and ``lang``; rows without a language teach nothing."""
+    labelled, spark = labelled.select("text", "lang").where("lang is not null and text is not null"), labelled.sparkSession
+    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
         return LanguageModel([], [])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang, done = np.array([languages.index(x) for x in batch.column(1).to_pylist()]), 0
-            for texts in _parts(batch.column(0)):
-                part, of_row = _Slice(texts), lang[done:done + len(texts)]
-                done += len(texts)
-                for k in np.unique(of_row):
-                    chosen = np.flatnonzero((of_row == k)[part.rows])
-                    for level in LEVELS:
-                        keys, n = np.unique(part.features(level, chosen)[0], return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(keys), level, np.int32)), pa.array(keys.view(np.int64)),
-                             pa.array(np.full(len(keys), k, np.int32)), pa.array(n.astype(np.int64))],
-                            names=["level", "key", "lang", "n"])
-
-    shared_dir(labelled.sparkSession)
-    columns = [str(k) for k in range(len(languages))]
-    share = min(1.0, SAMPLE_DOCUMENTS / sum(row["count"] for row in counts))
-    counted = (labelled.where(F.col("lang").isin(languages)).sample(share, seed=7)
-               .mapInArrow(count, "level int, key long, lang int, n long")
-               .groupBy("level", "key").pivot("lang", list(range(len(languages)))).sum("n").na.fill(0)
-               .withColumn("__total", sum(map(F.col, columns), F.lit(0))).checkpoint())
+    shared_dir(spark)
+    shares = spark.createDataFrame([(x, k, SAMPLE_DOCUMENTS / counts[x]) for k, x in enumerate(languages)],
+                                   "lang string, number int, share double")
+    counted = (labelled.join(F.broadcast(shares), "lang").where(F.rand(7) < F.col("share")).select("text", "number")
+               .mapInArrow(_count_features, "level int, key long, lang int, n long")
+               .groupBy("level", "key", "lang").agg(F.sum("n").alias("n")).checkpoint())
+    least = _least_counts(counted, max(LEAST_ENTRIES, min(MOST_ENTRIES, ALL_ENTRIES // len(languages))))
+    if not least:
+        return LanguageModel([], [])
+    known = (counted.join(F.broadcast(spark.createDataFrame(least, "level int, lang int, least long, total long")),
+                          ["level", "lang"])
+             .groupBy("level", "key").agg(F.collect_list(F.struct("lang", "n", "total")).alias("found"),
+                                          F.max(F.col("n") >= F.col("least")).alias("frequent"))
+             .where("frequent").select("level", "key", F.inline("found")).toArrow())
+    level, key, lang, n, total = (known[x].to_numpy() for x in ("level", "key", "lang", "n", "total"))
     levels = []
-    for level in LEVELS:
-        top = (counted.where(F.col("level") == level).orderBy(F.desc("__total"), "key")
-               .limit(TABLE_ENTRIES).toArrow())
-        keys = top["key"].to_numpy().view(np.uint64)
-        n = np.stack([top[x].to_numpy() for x in columns], axis=1) + 0.5
-        order = np.argsort(keys)
-        levels.append((keys[order], np.log(n / n.sum(axis=0))[order].astype(np.float32)))
+    for k in LEVELS:
+        at = np.flatnonzero(level == k)
+        at = at[np.lexsort((lang[at], key[at].view(np.uint64)))]
+        keys, first = np.unique(key[at].view(np.uint64), return_index=True)
+        # A feature that a language lacks counts as half an occurrence in the language with the most text.
+        gains = np.log1p(2 * n[at] * (total[at].max(initial=1) / total[at]))
+        levels.append(LanguageLevel(keys, np.append(first, len(at)), lang[at], gains.astype(np.float32)))
     return LanguageModel(languages, levels)
 
 

@@ -135,6 +135,17 @@ def test_language_of_held_out_texts(spark):
     assert all((row.language.score == 0) == (row.want == "und") for row in found)
 
 
+def test_rare_languages_are_learned(spark):
+    pick = random.Random(9)
+    words = {f"x{k:02}": ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)] for k in range(70)}
+    rows = [("en", sentence(ENGLISH, 60, k)) for k in range(2000)]
+    rows += [(lang, sentence(own, 60, 1)) for lang, own in words.items()]
+    learned = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    new = [("en", sentence(ENGLISH, 9, 3000)), *((lang, sentence(own, 9, 2)) for lang, own in words.items())]
+    found = with_language(spark.createDataFrame(new, "want string, text string"), learned).collect()
+    assert [row.want for row in found] == [row.language.lang for row in found]
+
+
 def test_no_labelled_documents(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert learn_languages(empty) == LanguageModel([], [])
