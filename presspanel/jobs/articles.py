@@ -7,6 +7,7 @@ file) and build on :mod:`presspanel.plans.articles`.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from presspanel.operators.ordinal import global_ordinal
 from presspanel.operators.scan import BLOCK_BITS
 from presspanel.plans import articles as A
+from presspanel.plans import classifier as K
 from presspanel.plans import panel as P
 from presspanel.plans import political as L
 from presspanel.plans import reports as R
+from presspanel.plans import reprints as N
 from presspanel.plans import text as X
 from presspanel.session import job_dir, shared_dir
 from presspanel.sources import review as RV
@@ -294,6 +297,38 @@ def coverage_by_wave(spark: SparkSession, root: str) -> DataFrame:
     return L.coverage_by_wave(_scored_corpus(spark, root), P.field_start_per_wave(waves))
 
 
+def interview_coverage(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Amount and tone of political coverage in the days before each panel interview."""
+    tones = L.article_tone(political_corpus(spark, root), read_table(spark, root, SENTIMENT_LEXICON))
+    return L.interview_coverage(tones, {w: read_table(spark, root, wave_table(w)) for w in WAVES}, days)
+
+
+def reprinted_text(spark: SparkSession, root: str, length: int = N.PASSAGE_WORDS) -> DataFrame:
+    """How much of each article other outlets print too, and which outlets."""
+    return N.reprinted_text(stored_articles(spark, root), length)
+
+
+def predict_political(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each article is political, learned from the coded sections.
+
+    Two tests are logged and written as the table ``tests`` below the job folder: the share
+    of held-out articles classified rightly, and that of whole sections that a second model
+    never saw.
+    """
+    coded = K.coded_articles(stored_articles(spark, root), read_table(spark, root, SECTION_REVIEW))
+    base = job_dir(spark, "political_model")
+    articles = store.land(K.with_features(coded), f"{base}/features")
+    known = articles.where(F.col("coded").isNotNull())
+    scored = store.land(K.with_probability(articles, K.fit_political(known.where(~F.col("held_out")))).drop("tokens"),
+                        f"{base}/scores")
+    unseen = K.with_probability(known.where("new_section"), K.fit_political(known.where(~F.col("new_section"))))
+    tests = store.land(K.hit_rate(scored.where("held_out"), "held-out articles")
+                       .unionByName(K.hit_rate(unseen, "unseen sections")), f"{base}/tests")
+    for row in tests.collect():
+        logging.getLogger(__name__).info("%s: %s of %s classified rightly", row.test, row.n_right, row.n)
+    return scored.select("file_name", "art_no", "coded", "held_out", "p_political")
+
+
 def incremental_article_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export paragraphs into an upserted article table and return the table.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presspanel.plans import codebook as C
 from presspanel.plans import panel as P
+from presspanel.plans import weights as W
 from presspanel.session import job_dir
 from presspanel.sources import store
 from presspanel.sources.tables import (SURVEY_VALUE_LABELS, SURVEY_VARIABLES, WAVES, read_table,
@@ -153,6 +154,11 @@ def rating_change(spark: SparkSession, root: str) -> DataFrame:
     return P.rating_change(read_waves(spark, root))
 
 
+def panel_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights that give each wave's respondents the make-up of the first wave."""
+    return W.panel_weights(read_waves(spark, root))
+
+
 def answer_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Labelled frequency tables of all answers per wave."""
     labels, _ = C.repaired_codebook(spark, *_codebook(spark, root, land=False))

@@ -1,8 +1,8 @@
 """DuckDB SQL stating what many jobs return, over the same tables as views.
 
 Each ``<name>.sql`` file states the result of the job of that name; files
-starting with ``_`` are shared parts, spliced in where a query names them in
-braces (``{lines}``, ``{articles}``, ...). The SQL is written independently of
+starting with ``_`` are shared parts. Both are spliced in where a query names them in
+braces (``{lines}``, ``{political_corpus}``, ...). The SQL is written independently of
 the Spark plans (per-article windows, chained joins) so that it checks them.
 """
 
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PARTS = ["cells", "waves_long", "long", "starts", "cb_variables", "cb_labels", "repaired", "conflicts",
-          "lines", "metadata", "header", "articles", "texts", "sentences"]
 
 
 def _expand(text: str, parts: dict[str, str]) -> str:
@@ -24,7 +22,7 @@ def _expand(text: str, parts: dict[str, str]) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Map of job name to complete DuckDB SQL."""
-    parts = {name: (_HERE / f"_{name}.sql").read_text().strip() for name in _PARTS}
+    parts = {path.stem.removeprefix("_"): path.read_text().strip() for path in _HERE.glob("*.sql")}
     out = {}
     for path in sorted(_HERE.glob("*.sql")):
         if path.name.startswith("_"):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presspanel.functions.dates import to_day
 from presspanel.functions.text import edge_paragraphs, has_visible_text, strip_urls, text_fingerprint
 from presspanel.plans.reports import boilerplate_paragraphs, in_political_sections
 from presspanel.plans.text import section_key, words
@@ -81,3 +85,37 @@ def coverage_by_wave(scored: DataFrame, starts: DataFrame) -> DataFrame:
     return (scored.join(F.broadcast(periods), within).groupBy("wave", "publication", "period_start", "period_end")
             .agg(F.count("*").alias("n_articles"), F.avg("sentiment").alias("sentiment"))
             .select("wave", "publication", "period_start", "period_end", "n_articles", "sentiment"))
+
+
+def article_tone(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``file_name``, ``art_no``, ``date`` and ``tone``: the mean polarity of all words that the lexicon lists.
+
+    Words are compared in lower case; a word listed several times has the mean of its
+    rows. Texts without listed words have a null tone.
+    """
+    listed = lexicon.groupBy(F.lower("word").alias("word")).agg(F.avg("polarity").alias("__polarity"))
+    found = texts.select("file_name", "art_no", "date", F.explode_outer(words(F.lower("text"))).alias("word"))
+    return (found.join(listed, "word", "left").groupBy("file_name", "art_no", "date")
+            .agg(F.avg("__polarity").alias("tone")))
+
+
+def interview_coverage(tones: DataFrame, waves: Mapping[int, DataFrame], days: int = 7) -> DataFrame:
+    """Articles and their mean tone in the ``days`` days before each interview, the day itself excluded.
+
+    Articles are first summed up by day. Every day then counts towards the interview days
+    that follow it, which leaves one row per interview day to look up, however many articles
+    and respondents there are. Interviews without a readable day have nulls; days without
+    articles have 0 and no tone.
+    """
+    daily = (tones.where(F.col("date").isNotNull()).groupBy("date")
+             .agg(F.count("*").alias("n"), F.sum("tone").alias("total"), F.count("tone").alias("n_toned")))
+    before = (daily.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("lag"))
+              .groupBy(F.date_add("date", F.col("lag")).alias("interview_day"))
+              .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("n_toned")).alias("tone")))
+    interviews = reduce(DataFrame.unionByName, [
+        wave.select(F.lit(number).alias("wave"), "lfdn", to_day(f"kp{number}_datetime").alias("interview_day"))
+        for number, wave in sorted(waves.items())])
+    # One row per calendar day.
+    found = interviews.join(F.broadcast(before), "interview_day", "left")
+    return found.select("wave", "lfdn", "interview_day",
+                        F.when(F.col("interview_day").isNotNull(), F.coalesce("n", F.lit(0))).alias("n_articles"), "tone")
