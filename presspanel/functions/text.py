@@ -51,14 +51,11 @@ def clean_key(col: Column | str) -> Column:
 
 
 def title_case(col: Column | str) -> Column:
-    """Upper-case the first character of each word and hyphen part, lower-case the rest.
+    """Upper-case the first character of each word, lower-case the rest, with Unicode word breaks.
 
-    Words are separated by white space or '-'; ``BERLIN-BRANDENBURG`` gives
-    ``Berlin-Brandenburg``.
+    ``BERLIN-BRANDENBURG`` gives ``Berlin-Brandenburg``, ``POLITIK;S. 4`` gives ``Politik;S. 4``.
     """
-    pieces = F.split(F.lower(_c(col)), r"(?U)(?<=[\s-])")
-    capped = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
-    return F.when(_c(col).isNotNull(), F.array_join(capped, ""))
+    return F.collate(F.initcap(F.collate(_c(col), "UNICODE")), "UTF8_BINARY")
 
 
 def count_matches(col: Column | str, pattern: str) -> Column:

@@ -115,7 +115,7 @@ def split_section(spark: SparkSession, root: str) -> DataFrame:
 
 
 #: Part of the stored article table's place; raise it when parsing gives other articles than before.
-ARTICLE_FORMAT = 1
+ARTICLE_FORMAT = 2
 
 
 def _article_folder(spark: SparkSession, root: str) -> str:
@@ -275,10 +275,13 @@ def article_terms(spark: SparkSession, root: str) -> DataFrame:
     return X.article_terms(X.build_corpus(_texts(spark, root)))
 
 
-def political_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Write the cleaned texts of political articles for later text jobs and return them."""
+def political_corpus(spark: SparkSession, root: str, min_n: int = L.LEAST_BOILERPLATE) -> DataFrame:
+    """Write the cleaned texts of political articles for later text jobs and return them.
+
+    Edge paragraphs that an outlet prints ``min_n`` times or more are left out.
+    """
     corpus = L.political_corpus(stored_articles(spark, root), read_table(spark, root, SECTION_REVIEW),
-                                read_table(spark, root, OUTLET_CODES))
+                                read_table(spark, root, OUTLET_CODES), min_n)
     return store.land(corpus, job_dir(spark, "political_corpus"))
 
 

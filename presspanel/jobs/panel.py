@@ -8,6 +8,7 @@ the table name. The codebook comes from ``survey_variables`` and
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +44,13 @@ def _codebook(spark: SparkSession, root: str, land: bool = True) -> tuple[DataFr
 
 
 def _repaired(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the repaired value labels and variables (with the attached formats); return them.
+    """The repaired value labels and variables (with the attached formats), as plans over the survey tables."""
+    return C.repaired_codebook(spark, *_codebook(spark, root, land=False))
 
-    Only the repaired tables are written; later steps read those.
-    """
-    cb_vars, cb_labels = _codebook(spark, root, land=False)
-    labels, variables = C.repaired_codebook(spark, cb_vars, cb_labels)
+
+def _landed_repair(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the repaired value labels and variables and return the stored tables."""
+    labels, variables = _repaired(spark, root)
     base = job_dir(spark, "repaired_codebook")
     return (store.land(labels, f"{base}/value_labels"),
             store.land(variables, f"{base}/variables"))
@@ -171,8 +173,7 @@ def harmonize_panel(spark: SparkSession, root: str) -> DataFrame:
     Type conflicts that remain after the repair are written as the table ``conflicts``
     and logged; they concern the codebook alone, so the answers are written all the same.
     """
-    labels, variables = _repaired(spark, root)
-    # The repaired value labels and variables are already written by _repaired.
+    labels, variables = _landed_repair(spark, root)
     base = job_dir(spark, "panel")
     conflicts = store.land(C.type_conflicts(variables), f"{base}/conflicts")
     if not conflicts.isEmpty():
@@ -195,27 +196,28 @@ def codebook_value_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Question stems whose type class or labelling differs across waves."""
-    return C.type_conflicts(_codebook(spark, root)[0])
+    return C.type_conflicts(_codebook(spark, root, land=False)[0])
 
 
-def distinct_label_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct label sets of the media-use variables outside wave 17, before repair."""
-    return C.distinct_label_sets(*_codebook(spark, root))
+def distinct_label_sets(spark: SparkSession, root: str, contains: str = "4045",
+                        exclude_waves: Sequence[int] = (17,)) -> DataFrame:
+    """Distinct label sets, before repair, of the variables whose name contains a text, outside some waves."""
+    return C.distinct_label_sets(*_codebook(spark, root, land=False), contains, exclude_waves)
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled wave-17 variables with the label sets of their wave-16 donors."""
-    return C.attach_labels(spark, *_codebook(spark, root))
+    return C.attach_labels(spark, *_codebook(spark, root, land=False))
 
 
 def replace_labels(spark: SparkSession, root: str) -> DataFrame:
     """Wave-17 scalometer variables with the label set of the wave-16 donor."""
-    return C.replace_labels(spark, *_codebook(spark, root))
+    return C.replace_labels(spark, *_codebook(spark, root, land=False))
 
 
 def repaired_codebook(spark: SparkSession, root: str) -> DataFrame:
     """Write the repaired codebook and return its value labels."""
-    return _repaired(spark, root)[0]
+    return _landed_repair(spark, root)[0]
 
 
 def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -248,16 +250,14 @@ def question_texts(spark: SparkSession, root: str) -> DataFrame:
     return C.question_texts(C.mismatched_stems(C.label_conflicts(labels, variables)), variables)
 
 
-def label_variation(spark: SparkSession, root: str) -> DataFrame:
-    """Variables per wave and label scheme for the scalometer items."""
-    labels, variables = _repaired(spark, root)
-    return C.label_variation(labels, variables)
+def label_variation(spark: SparkSession, root: str, contains: str = P.SCALOMETER) -> DataFrame:
+    """Variables per wave and label scheme, for items whose name contains a text."""
+    return C.label_variation(*_repaired(spark, root), contains)
 
 
-def list_label_schemes(spark: SparkSession, root: str) -> DataFrame:
-    """The distinct scalometer label schemes, code by code, valid codes only."""
-    labels, variables = _repaired(spark, root)
-    return C.list_label_schemes(labels, variables)
+def list_label_schemes(spark: SparkSession, root: str, contains: str = P.SCALOMETER) -> DataFrame:
+    """The distinct label schemes of items whose name contains a text, code by code, valid codes only."""
+    return C.list_label_schemes(*_repaired(spark, root), contains)
 
 
 def long_panel_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -187,12 +187,19 @@ def waves_with_items(waves: Mapping[int, DataFrame], contains: str) -> dict[int,
             for w, df in waves.items()}
 
 
+def _only(wave: int) -> Column:
+    """The one row of a wave in a group; an error if there are more, since a wave has one row per respondent."""
+    repeated = F.raise_error(F.lit(f"wave {wave} has more than one row for a respondent"))
+    return F.when(F.count(f"w{wave}") > 1, repeated).otherwise(F.max(f"w{wave}")).alias(f"w{wave}")
+
+
 def join_waves(waves: Mapping[int, DataFrame]) -> DataFrame:
     """Natural full join of the waves on their shared columns, null matching null.
 
     Administrative columns and wave serial numbers are dropped first; the
     shared columns (respondent id and the cross-wave sex variable) are the
-    key. Computed as one aggregation over the union of waves.
+    key. Computed as one aggregation over the union of waves. A wave that has
+    two rows for one key is an error.
     """
     ids = [set(id_columns(df, w)) for w, df in waves.items()]
     first_w = min(waves)
@@ -200,7 +207,7 @@ def join_waves(waves: Mapping[int, DataFrame]) -> DataFrame:
     if any(s != set(keys) for s in ids):
         raise ValueError("waves differ in their identifying columns")
     structs = _wave_structs(waves, keys)
-    grouped = structs.groupBy(*keys).agg(*[F.max(f"w{w}").alias(f"w{w}") for w in sorted(waves)])
+    grouped = structs.groupBy(*keys).agg(*[_only(w) for w in sorted(waves)])
     return grouped.select(*keys, *[f"w{w}.*" for w in sorted(waves)])
 
 
@@ -210,7 +217,7 @@ def join_waves_by_respondent(waves: Mapping[int, DataFrame]) -> DataFrame:
     keys = [c for c in id_columns(waves[first_w], first_w)]
     others = [k for k in keys if k != "lfdn"]
     tagged = _wave_structs(waves, keys, tag=True)
-    aggs = [F.max(f"w{w}").alias(f"w{w}") for w in sorted(waves)]
+    aggs = [_only(w) for w in sorted(waves)]
     aggs += [F.min(F.when(F.col(k).isNotNull(), F.struct(F.col("__wave"), F.col(k).alias("v"))))
              .getField("v").alias(k) for k in others]
     grouped = tagged.groupBy("lfdn").agg(*aggs)

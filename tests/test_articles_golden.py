@@ -106,7 +106,7 @@ def test_odd_articles(spark, root):
     arts = by_key(ja.parse_articles(spark, root), "file_name", "art_no")
     c0 = arts[("c.DOCX", 0)]
     assert c0["date"] is None  # 31 February
-    assert (c0["section"], c0["page"]) == ("A;s. 1", None)
+    assert (c0["section"], c0["page"]) == ("A;S. 1", None)
     assert c0["byline"] == "X; Y"
     # Body in row 3 ends the header after two lines: the article is reported instead.
     rejects = by_key(ja.header_rejects(spark, root), "file_name", "art_no")
