@@ -24,6 +24,8 @@ from presspanel.sources.tables import read_table
 EXAMPLES = 20_000
 #: Words in the index, at most, and the least strength (log-likelihood ratio) of their tie to the label.
 VOCABULARY, LEAST_STRENGTH = 5000, 30.0
+#: A word is indexed only if it is at least this many times as frequent under one label as under the other.
+LEAST_RATIO = 2.0
 #: Examples that vote, examples in a block, keys given as evidence.
 NEIGHBOURS, BLOCK, EVIDENCE = 25, 64, 3
 #: Added to distances before they are turned into weights; votes for the usual share of the label.
@@ -115,24 +117,26 @@ class ExampleIndex:
         """
         blocks = self.highest.shape[1]
         bounds = vector @ self.highest[at]
-        found, cosines, least = [np.zeros(0, np.int64)], [np.zeros(0)], 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            first, last = self.starts[at * blocks + block], self.starts[at * blocks + block + 1]
-            posting = W.spread(first, last - first)
-            sums = np.bincount(self.example[posting] - block * BLOCK, self.weight[posting] * np.repeat(vector, last - first))
-            inside = np.flatnonzero(sums)
-            found.append(inside + block * BLOCK)
-            cosines.append(np.round(sums[inside], 9))
-            example, cosine = np.concatenate(found), np.concatenate(cosines)
+        best_first = np.argsort(-bounds, kind="stable")
+        example, cosine, least, done, size = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 1
+        while done < blocks and bounds[best_first[done]] > 0 and bounds[best_first[done]] >= least - 1e-9:
+            opened = best_first[done:done + size]  # one block, then ever more at once
+            cells = (at[:, None] * blocks + opened).ravel()
+            length = self.starts[cells + 1] - self.starts[cells]
+            posting = W.spread(self.starts[cells], length)
+            place = np.repeat(np.tile(np.arange(len(opened)) * BLOCK, len(at)), length) + self.example[posting] % BLOCK
+            sums = np.bincount(place, self.weight[posting] * np.repeat(np.repeat(vector, len(opened)), length))
+            inside = np.flatnonzero((sums > 0) & (sums >= least - 1e-9))
+            example = np.concatenate([example, opened[inside // BLOCK] * BLOCK + inside % BLOCK])
+            cosine = np.concatenate([cosine, np.round(sums[inside], 9)])
             order = np.lexsort([example, -cosine])
             reached = np.searchsorted(np.cumsum(self.votes[example[order]]), votes)
             if reached < len(order):
                 least = cosine[order[reached]]
                 order = order[cosine[order] >= least]
-            found, cosines = [example[order]], [cosine[order]]
-        return found[0], cosines[0]
+            example, cosine = example[order], cosine[order]
+            done, size = done + size, 2 * size
+        return example, cosine
 
     def score(self, at: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
         """Score and evidence of a text with these indexed terms."""
@@ -170,7 +174,10 @@ def learn_examples(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(EXAMPLES)
         chosen = part if chosen is None else chosen.union(part)
     texts = documents.select(F.lower("text").alias("text"), F.col(key).alias("key"))
-    examples = texts.join(F.broadcast(chosen), "key").select("text", "key", "label")
+    # Copies of a text say no more than the text: the first key stands for all, with the label of most.
+    distinct = (texts.join(F.broadcast(chosen), "key").groupBy(F.xxhash64("text").alias("hash"), F.length("text").alias("size"))
+                .agg(F.min("key").alias("key"), F.round(F.avg("label")).cast("int").alias("label")).select("key", "label"))
+    examples = texts.join(F.broadcast(distinct), "key").select("text", "key", "label")
     kind = documents.schema[key].dataType.simpleString()
     terms = examples.mapInArrow(_term_rows, f"key {kind}, label int, term long, n long")
 
@@ -179,8 +186,9 @@ def learn_examples(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     total, hits = float(sum(seen.values())), float(seen.get(1, 0))
     mass = sum(n * votes[k] for k, n in seen.items())
     overall = hits * votes.get(1, 1.0) / mass if mass else 0.5
+    ratio = (F.col("hits") + 0.5) / (hits + 1) / ((F.col("n") - F.col("hits") + 0.5) / (total - hits + 1))
     strong = (terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
-              .withColumn("strength", _strength(F.col("n"), F.col("hits"), total, hits))
+              .where(F.abs(F.log(ratio)) >= float(np.log(LEAST_RATIO))).withColumn("strength", _strength(F.col("n"), F.col("hits"), total, hits))
               .where(F.col("strength") >= LEAST_STRENGTH).orderBy(F.desc("strength"), "term").limit(VOCABULARY))
     vocabulary = np.sort(strong.select("term").toArrow()["term"].to_numpy())
 
