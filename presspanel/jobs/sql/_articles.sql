@@ -39,7 +39,7 @@ t AS (
 )
 SELECT file_name, art_no, title, publication, date,
        CASE WHEN low IS NOT NULL THEN array_to_string(list_transform(
-           regexp_extract_all(low, '[\p{L}\p{M}\p{N}.]+|[^\p{L}\p{M}\p{N}.]'),
+           regexp_extract_all(low, '[\p{L}\p{M}\p{N}.:]+|[^\p{L}\p{M}\p{N}.:]'),
            lambda x: upper(x[1]) || x[2:]), '') END AS section,
        subsection,
        nullif(regexp_extract(page_raw, '([A-Za-z]+)[0-9]+$', 1), '') AS page_section_prefix,
