@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from presspanel.llm import words as W
 from presspanel.sources.tables import read_table
 
-#: Share of an item's words that edits may change, and the fewest words of an item that is looked for:
-#: from 6 words on, an item keeps at least one triple.
+#: Share of an item's words that edits may change, and the fewest words of an item that may be edited:
+#: from 6 words on, an item keeps at least one triple. Shorter items are looked for word by word.
 MOST_EDITS, LEAST_WORDS = 0.2, 6
-#: Walks, keys from each walk and words in a key. With a fifth of the words edited at random, a key agrees
-#: with a chance of about 0.2, so of 16 walks with 6 keys each hardly ever none does.
+#: Walks, keys from each walk and words in a key. With a fifth of the words edited at random, about 0.95 of
+#: the copies share a key with their item; with fewer edits nearly all do.
 WALKS, KEYS, SAMPLED = 16, 8, 3
-#: Words of benchmark items that are searched for at once.
-BLOCK_WORDS = 2_000_000
+#: Words of benchmark items that are searched for at once, and windows of a text that are embedded at once.
+BLOCK_WORDS, WINDOWS = 2_000_000, 4096
 
 WORD = np.zeros(256, dtype=bool)
 WORD[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1), *range(128, 256)]] = True
@@ -74,6 +74,8 @@ class ItemIndex:
     def __init__(self, ids: list, texts: list[str | None]):
         column = pc.utf8_lower(pa.array(texts, pa.large_string()))
         self.items, self.ids, self.classes = [], [], defaultdict(list)
+        #: Ids of short items by their number of words and the hash of all of them.
+        self.short = {size: defaultdict(list) for size in range(1, LEAST_WORDS)}
         for (data, offsets), names in _with_rows(column, ids):
             hashes, first = _word_hashes(data, offsets)
             for name, a, b in zip(names, first[:-1], first[1:]):
@@ -81,6 +83,9 @@ class ItemIndex:
                     self.classes[int(np.log2(b - a) * 4)].append(len(self.items))
                     self.items.append(hashes[a:b])
                     self.ids.append(name)
+                elif b > a:
+                    run = W.shingles(hashes[a:b], np.zeros(b - a, int), b - a)[0][0]
+                    self.short[int(b - a)][run].append(name)
         triples = [W.shingles(item, np.zeros(len(item), int), 3)[0] for item in self.items]
         self.triples = np.unique(np.concatenate([np.zeros(0, np.uint64), *triples]))
         self.maybe = np.zeros(1 << 20, dtype=bool)
@@ -114,6 +119,7 @@ class ItemIndex:
         """For texts that hold items: (item id, edits, words of the item, word of the text where it ends)."""
         words, first = _word_hashes(data, offsets)
         rows, found = W.rows_of(first), defaultdict(list)
+        self._find_short(words, rows, first, found)
         triples, at = W.shingles(words, rows, 3)
         at = at[self._known(triples)]
         if not len(at):
@@ -138,6 +144,18 @@ class ItemIndex:
                     found[row].append((self.ids[which], distance, len(item_words), int(begin + stop - first[row])))
         return found
 
+    def _find_short(self, words: np.ndarray, rows: np.ndarray, first: np.ndarray, found: dict[int, list]) -> None:
+        """Add the items of fewer than LEAST_WORDS words that stand in a text unchanged, at their first place."""
+        for size, items in self.short.items():
+            if not items or len(words) < size:
+                continue
+            runs, at = W.shingles(words, rows, size)
+            at = at[hit := np.isin(runs, np.fromiter(items, np.uint64, len(items)))]
+            pairs = np.stack([rows[at].astype(np.uint64), runs[hit]])
+            for k in np.unique(pairs, axis=1, return_index=True)[1]:
+                row = int(rows[at[k]])
+                found[row] += [(name, 0, size, int(at[k] + size - first[row])) for name in items[runs[hit][k]]]
+
     def _known(self, triples: np.ndarray) -> np.ndarray:
         """Which word triples the benchmark has; a table over their upper bits sorts most others out."""
         hit = np.flatnonzero(self.maybe[triples >> np.uint64(44)])
@@ -146,23 +164,25 @@ class ItemIndex:
 
     def _candidates(self, words, rows, starts, shortest, keys, members) -> Iterator[tuple]:
         """(text, (item, first start, last start)) for windows that share a key with an item, near ones together."""
-        spans: dict[tuple, list] = {}
         if not len(starts):
             return
-        windows = words[np.minimum(starts[:, None] + np.arange(shortest), len(words) - 1)]
-        for walk in range(WALKS):
-            for key in self.keys(_walk(windows, walk), walk):
-                low = np.searchsorted(keys, key)
-                count = np.searchsorted(keys, key, side="right") - low
-                for start, member in zip(np.repeat(starts, count).tolist(), members[W.spread(low, count)].tolist()):
-                    spans.setdefault((int(rows[start]), member), []).append(start)
-        for (row, member), places in spans.items():
-            places = sorted(set(places))
-            begin = places[0]
-            for a, b in zip(places, [*places[1:], None]):
-                if b is None or b - a > shortest:
-                    yield row, (member, begin, a)
-                    begin = b
+        found = [np.zeros(0, np.int64)]  # member and start of each hit, as one number
+        for first in range(0, len(starts), WINDOWS):
+            some = starts[first:first + WINDOWS]
+            windows = words[np.minimum(some[:, None] + np.arange(shortest), len(words) - 1)]
+            for walk in range(WALKS):
+                for key in self.keys(_walk(windows, walk), walk):
+                    low = np.searchsorted(keys[:-1], key)
+                    hit = np.flatnonzero(keys[low] == key)
+                    low, high = low[hit], np.searchsorted(keys, key[hit], side="right")
+                    found.append(members[W.spread(low, high - low)] * len(words) + np.repeat(some[hit], high - low))
+            found = [np.unique(np.concatenate(found))]
+        member, start = np.divmod(found[0], len(words))
+        # Hits of one item in one text, no farther apart than a window, are looked at together.
+        new = np.flatnonzero((np.diff(member, prepend=-1) != 0) | (np.diff(start, prepend=0) > shortest)
+                             | (np.diff(rows[start], prepend=-1) != 0))
+        for a, b in zip(new, [*new[1:], len(start)]):
+            yield int(rows[start[a]]), (int(member[a]), int(start[a]), int(start[b - 1]))
 
 
 def _with_rows(column: pa.Array, values: list) -> Iterator[tuple]:
@@ -191,8 +211,8 @@ def with_benchmark_items(documents: DataFrame, benchmark: DataFrame, key: str =
     """Add ``name``: the benchmark items that each whole text holds, as an array of ``item``, ``edits``, ``words``, ``end``.
 
     An item counts as held if some part of the text differs from it in a fifth of its
-    words or fewer. Items of fewer than LEAST_WORDS words are not looked for, as
-    ordinary text holds them. Null and empty texts hold none. All other columns
+    words or fewer. Items of fewer than LEAST_WORDS words must stand there unchanged;
+    items without words are held by no text. Null and empty texts hold none. All other columns
     stay; one called ``name`` is replaced.
     """
     kind = benchmark.schema[key].dataType.simpleString()

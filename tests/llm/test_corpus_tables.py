@@ -148,6 +148,26 @@ def test_edited_benchmark_items_are_found(spark):
     assert with_benchmark_items(table, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_short_items_are_found_unchanged(spark):
+    items = [(k, " ".join(text(k, 50 + k))) for k in range(1, 6)] + [(9, "?!"), (10, " ".join(text(3, 53)))]
+    texts = [(k, " ".join([*text(20, 90 + k), "XX", item.upper(), "xx,", item])) for k, item in items[:5]]
+    changed = [(k + 20, "xx " + " xx ".join(item.split()) + " xx") for k, item in items[1:5]]
+    table = spark.createDataFrame([*texts, *changed, (40, None), (41, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    words = {row.doc_id: f" {' '.join((row.text or '').lower().replace(',', '').split())} " for row in table.collect()}
+    for row in with_benchmark_items(table, benchmark).collect():
+        expected = {(k, len(item.split())) for k, item in items if k != 9 and f" {item} " in words[row.doc_id]}
+        assert {(leak.item, leak.words) for leak in row.leaks} == expected
+
+
+def test_every_item_of_a_stored_benchmark_is_found(spark):
+    items = [(k, " ".join(text(12 + k, k))) for k in range(40)]
+    dump = " . ".join(item for _ in range(10) for _, item in items)
+    table = spark.createDataFrame([(1, dump)], "doc_id long, text string")
+    leaks = with_benchmark_items(table, spark.createDataFrame(items, "item_id long, text string")).first().leaks
+    assert {(leak.item, leak.edits) for leak in leaks} == {(k, 0) for k in range(40)}
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     good = [(k, " ".join(text(60, k)) + " fine" * 5) for k in range(200)]
     other = [(k, " ".join(text(60, k)) + " poor" * 5) for k in range(200, 600)]
