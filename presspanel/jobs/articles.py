@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from presspanel.session import job_dir, shared_dir
 from presspanel.sources import review as RV
 from presspanel.sources import store
 from presspanel.sources.tables import (EXPORT_PARAGRAPHS, OUTLET_CODES, OUTLET_IDEOLOGY, SECTION_REVIEW,
-                                       SENTIMENT_LEXICON, WAVES, is_folder, read_table, table_path, table_version,
-                                       wave_table)
+                                       SENTIMENT_LEXICON, WAVES, is_folder, read_table, table_files, table_path,
+                                       table_version, wave_table)
 
 
 class ArticleInputs:
@@ -332,13 +333,29 @@ def predict_political(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("file_name", "art_no", "coded", "held_out", "p_political")
 
 
+def _ingest_generation(spark: SparkSession, base: str, files: dict[str, str]) -> str:
+    """Name of the state that the given files continue: the latest one, unless a file that it knows has changed.
+
+    The files are noted before they are read, so that a run that was cut short is continued.
+    """
+    noted = os.path.join(base, "files")
+    known = store.read_latest(spark, noted).collect() if store.latest_snapshot(spark, noted) else []
+    same = known and all(files.get(row.file) == row.version for row in known)
+    generation = known[0].generation if same else uuid.uuid4().hex
+    rows = [(generation, file, version) for file, version in files.items()]
+    if rows and {row.file for row in known if same} != set(files):
+        store.write_snapshot(spark.createDataFrame(rows, "generation string, file string, version string"), noted)
+    return generation
+
+
 def incremental_article_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export paragraphs into an upserted article table and return the table.
 
     The paragraph table, one file or a folder of part files, is read as a file
     stream; after all available input is processed the current article table is
     read back from storage. The state is kept in a folder that follows from the
-    table's path, so the next run goes on where this one stopped.
+    table's path, so the next run goes on where this one stopped. If a file that an
+    earlier run read has been rewritten or removed since, all files are read anew.
     """
     from presspanel.streaming.ingest import paragraph_stream, start_ingest
 
@@ -347,7 +364,8 @@ def incremental_article_ingest(spark: SparkSession, root: str) -> DataFrame:
         stream = paragraph_stream(spark, path, schema)
     else:
         stream = paragraph_stream(spark, root, schema, file_pattern=os.path.basename(path))
-    state = os.path.join(shared_dir(spark), "presspanel", "ingest", hashlib.sha256(path.encode()).hexdigest()[:16])
+    base = os.path.join(shared_dir(spark), "presspanel", "ingest", hashlib.sha256(path.encode()).hexdigest()[:16])
+    state = os.path.join(base, _ingest_generation(spark, base, table_files(spark, path)))
     query, job = start_ingest(spark, stream, state)
     query.awaitTermination()
     return job.current_articles()

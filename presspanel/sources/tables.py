@@ -41,6 +41,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
 
 
+def table_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a table, by name, with their size and change time; no data is read."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = ((status.getPath().getName(), status) for status in fs.listStatus(jpath))
+    return {name: f"{status.getLen()} {status.getModificationTime()}" for name, status in found
+            if not name.startswith(("_", "."))}
+
+
 def table_version(spark: SparkSession, path: str) -> tuple:
     """Identity of the current content of a table: total bytes, file count and change time.
 

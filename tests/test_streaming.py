@@ -64,3 +64,21 @@ def test_paragraph_log_reads_only_touched_buckets(spark, scratch):
                .selectExpr("pmod(xxhash64(f), 64) AS b").collect()}
     everything = job._paragraph_log(sorted(buckets))
     assert everything.count() == len(rows)
+
+
+def test_rewritten_table_is_read_anew(spark, data_dir, scratch):
+    import shutil
+
+    from pyarrow.parquet import read_table, write_table
+
+    from presspanel.jobs import articles as ja
+
+    paragraphs = read_table(os.path.join(data_dir, "sf0.001", "export_paragraphs.parquet"))
+    path = os.path.join(scratch, "export_paragraphs.parquet")
+    write_table(paragraphs.slice(0, paragraphs.num_rows // 2), path)
+    before = ja.incremental_article_ingest(spark, scratch).count()
+    assert ja.incremental_article_ingest(spark, scratch).count() == before
+    shutil.copyfile(os.path.join(data_dir, "sf0.001", "export_paragraphs.parquet"), path)
+    found = ja.incremental_article_ingest(spark, scratch).select("file_name", "art_no", "text").collect()
+    assert len(found) != before
+    assert sorted(found, key=str) == sorted(ja.parse_articles(spark, scratch).select("file_name", "art_no", "text").collect(), key=str)
