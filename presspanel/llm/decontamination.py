@@ -28,8 +28,8 @@ from presspanel.sources.tables import read_table
 #: Share of an item's words that edits may change, and the fewest words of an item that may be edited:
 #: from 6 words on, an item keeps at least one triple. Shorter items are looked for word by word.
 MOST_EDITS, LEAST_WORDS = 0.2, 6
-#: Walks, keys from each walk and words in a key. With a fifth of the words edited at random, about 0.95 of
-#: the copies share a key with their item; with fewer edits nearly all do.
+#: Walks, keys from each walk and words in a key. With a fifth of the words edited at random, more than
+#: 0.99 of the copies share a key with their item.
 WALKS, KEYS, SAMPLED = 16, 8, 3
 #: Words of benchmark items that are searched for at once, and windows of a text that are embedded at once.
 BLOCK_WORDS, WINDOWS = 2_000_000, 4096
@@ -127,6 +127,10 @@ class ItemIndex:
         flags = np.zeros(len(words) + 1, dtype=np.int64)
         flags[at + 1] = 1
         known = np.cumsum(flags)
+        # Copies whose first words are edited begin up to three words before their first known triple.
+        heads = at[np.diff(at, prepend=-2) > 1]
+        early = (heads[:, None] - np.arange(1, 4)).ravel()
+        at = np.union1d(at, early[early >= np.repeat(first[rows[heads]], 3)])
         for name, (shortest, longest, keys, members) in self.tables.items():
             edits = int(MOST_EDITS * longest)
             last = np.minimum(at + longest + edits, first[rows[at] + 1])

@@ -6,16 +6,18 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from presspanel.llm.chat import format_trees, read_loss, read_turns
 from presspanel.llm.components import connected_components
-from presspanel.llm.decontamination import edit_distance, with_benchmark_items
+from presspanel.llm.decontamination import ItemIndex, edit_distance, with_benchmark_items
 from presspanel.llm.resampling import resample
 from presspanel.llm.sharding import permuted, shard_rows
 from presspanel.llm.simhash import link_fingerprints, near_duplicates, without_near_duplicates
+from presspanel.llm.words import text_slices
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "st", "lo", "mi")]
 
@@ -148,6 +150,28 @@ def test_edited_benchmark_items_are_found(spark):
     assert with_benchmark_items(table, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+@pytest.mark.parametrize("size", [6, 10, 16, 20, 45])
+def test_copies_with_a_fifth_of_the_words_edited_are_found(size):
+    rng, items, texts = random.Random(size), [], []
+    for k in range(300):
+        words = text(size, 1000 * size + k)
+        items.append(" ".join(words))
+        for place in sorted(rng.sample(range(size), size // 5), reverse=True):
+            words[place:place + rng.randint(0, 1)] = rng.choice([[], [f"new{place}"]])
+        texts.append(" ".join(["before"] * 30 + words + ["after"] * 30))
+    index = ItemIndex(list(range(300)), items)
+    held = {(row, leak[0]) for row, leaks in find_all(index, texts).items() for leak in leaks}
+    assert all(row == item for row, item in held) and len(held) >= 0.98 * len(items)
+
+
+def find_all(index: ItemIndex, texts: list[str]) -> dict:
+    found, done = {}, 0
+    for data, offsets in text_slices(pa.array(texts)):
+        found |= {done + row: leaks for row, leaks in index.find(data, offsets).items()}
+        done += len(offsets) - 1
+    return found
+
+
 def test_short_items_are_found_unchanged(spark):
     items = [(k, " ".join(text(k, 50 + k))) for k in range(1, 6)] + [(9, "?!"), (10, " ".join(text(3, 53)))]
     texts = [(k, " ".join([*text(20, 90 + k), "XX", item.upper(), "xx,", item])) for k, item in items[:5]]
