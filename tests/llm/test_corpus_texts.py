@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from presspanel.llm.language import LanguageModel, learn_languages, with_language
 from presspanel.llm.licenses import NOTICES, with_licenses
 from presspanel.llm.packing import fullest, pack_documents
-from presspanel.llm.quality import CLASSES, kneser_ney, with_verdict
+from presspanel.llm.quality import ORDER, learn_model, log_probabilities, with_measures, with_verdict
 from presspanel.llm.token_counts import with_token_counts
 
 ENGLISH = "the people of this town went to see their old friends and had a very good time with them there".split()
@@ -116,12 +117,81 @@ def test_clean_texts_of_small_languages_stay(spark, count):
     assert found.where("quality.kept").count() == len(rows)
 
 
-def test_model_probabilities_add_up():
-    random_grams = np.random.default_rng(3).integers(0, CLASSES ** 4, 4000)
-    grams, counts = np.unique(random_grams % 9999, return_counts=True)
-    table = 2.0 ** kneser_ney(grams, counts).table().reshape(-1, CLASSES)
-    assert np.allclose(table.sum(axis=1), 1, atol=1e-3)
-    assert np.isfinite(kneser_ney(np.zeros(0, int), np.zeros(0, int)).table()).all()
+def plain_perplexity(texts: list[str]) -> list[float]:
+    """Bits a character of each text under a Kneser-Ney model of all texts, by its definition."""
+    holders = {}
+    for text in texts:
+        for k in range(len(text) - ORDER + 1):
+            holders.setdefault(text[k:k + ORDER], []).append(text)
+    counts = {ORDER: {gram: len(held) for gram, held in holders.items() if len(set(held)) > 1}}
+    for size in range(ORDER - 1, 0, -1):
+        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
+    discounts = {}
+    for size, of_size in counts.items():
+        of = [max(1, sum(n == k for n in of_size.values())) for k in range(1, 5)]
+        y = of[0] / (of[0] + 2 * of[1])
+        discounts[size] = [min(max(k - (k + 1) * y * of[k] / of[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+    after = {}
+    for of_size in counts.values():
+        for gram, n in of_size.items():
+            after.setdefault((len(gram), gram[:-1]), []).append(n)
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 1 / 4096
+        size, shorter = len(gram), probability(gram[1:])
+        found = after.get((size, gram[:-1]))
+        if not found:
+            return shorter
+        n, off = counts[size].get(gram, 0), discounts[size]
+        taken = sum(off[min(k, 3) - 1] for k in found)
+        return (n - (off[min(n, 3) - 1] if n else 0) + taken * shorter) / sum(found)
+
+    return [-sum(math.log2(probability(text[k:k + ORDER])) for k in range(len(text) - ORDER + 1))
+            / (len(text) - ORDER + 1) for text in texts]
+
+
+def test_perplexity_equals_a_plain_model(spark):
+    texts = [sentence(ENGLISH + GERMAN + ["漢字", "🎉", "друзья"], 40, k) for k in range(12)]
+    texts += [texts[0], "qqqqq zzzzz qqqqq zzzzz", "漢字漢字漢字漢字"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").repartition(3)
+    found = with_measures(rows, learn_model(rows)).orderBy("k").select("measures.log_perplexity").collect()
+    assert np.allclose([row[0] for row in found], plain_perplexity(texts), atol=1e-4)
+
+
+def test_model_probabilities_add_up(spark):
+    rows = spark.createDataFrame([(sentence(ENGLISH, 50, k),) for k in range(9)], "text string")
+    model = learn_model(rows)
+    for context in (0, 0x074068065020, 0x071071071071):
+        assert np.isclose((2.0 ** log_probabilities((context << 12) + np.arange(4096), model)).sum(), 1, atol=1e-3)
+    assert learn_model(rows.limit(0))[0].grams.size == 0
+
+
+@pytest.mark.parametrize("first, letters", [(0x430, 32), (0x3B1, 25), (0x4E00, 3000), (0x61, 26)])
+def test_nonsense_is_rejected_in_every_script(spark, first, letters):
+    """Made-up words of one script, and texts of the same letters in random order."""
+    pick = random.Random(5)
+    words = ["".join(chr(first + int(letters * pick.random() ** 2)) for _ in range(pick.randrange(2, 9)))
+             for _ in range(400)]
+    clean = [("x", True, sentence(words, 150, k)) for k in range(200)]
+    mixed = [("x", False, "".join(pick.sample(text, len(text)))) for _, _, text in clean[:20]]
+    found = with_verdict(spark.createDataFrame(clean + mixed, "lang string, clean boolean, text string"))
+    assert found.where("clean != quality.kept").count() == 0
+
+
+def test_shuffled_words_are_mostly_rejected(spark):
+    """Made-up English of fixed phrases, and the same words in random order."""
+    phrases = ["the people of this town", "went to see their old friends", "and had a very good time with them",
+               "there was nothing left to say", "after a long day at work", "she opened the door of the house",
+               "he wrote a letter to his brother", "in the middle of the night"]
+    clean = [("en", True, sentence(phrases, 60, k)) for k in range(200)]
+    pick = random.Random(6)
+    mixed = [("en", False, " ".join(pick.sample(text.split(), len(text.split())))) for _, _, text in clean[:20]]
+    # Phrases repeat within these texts, so only the perplexity band is looked at.
+    found = with_verdict(spark.createDataFrame(clean + mixed, "lang string, clean boolean, text string"))
+    bits = {clean: [row[0] for row in found.where(F.col("clean") == clean).select("quality.log_perplexity").collect()]
+            for clean in (True, False)}
+    assert min(bits[False]) > max(bits[True]) + 0.3
 
 
 def test_language_of_held_out_texts(spark):
