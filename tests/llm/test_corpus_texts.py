@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from presspanel.llm.language import LanguageModel, learn_languages, with_language
-from presspanel.llm.licenses import NOTICES, with_licenses
+from presspanel.llm.licenses import NOTICES, VARIANT_WORDS, with_licenses
 from presspanel.llm.packing import fullest, pack_documents
 from presspanel.llm.quality import ORDER, learn_model, log_probabilities, with_measures, with_verdict
 from presspanel.llm.token_counts import with_token_counts
@@ -223,14 +223,78 @@ def test_no_labelled_documents(spark):
     assert (row.language.lang, row.language.score) == ("und", 0)
 
 
+def licences_of(spark, texts: list[str | None]) -> list[list]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    return [row.licenses for row in with_licenses(rows).orderBy("k").collect()]
+
+
 def test_licences_in_long_and_altered_texts(spark):
     notice = NOTICES["BSD-3-Clause"][0].split()
-    altered = " ".join([*notice[:-1], "satisfied"])
-    half = " ".join(notice[:len(notice) // 2])
+    altered = " ".join([*notice[:-1], "consent"])
+    part = " ".join(notice[3:15])
     around = sentence(ENGLISH, 3000, 5)
-    texts = [f"{around} {altered} {around}", f"{around} {half} {around}", around, None, "", " ".join(notice).upper(),
+    texts = [f"{around} {altered} {around}", f"{around} {part} {around}", around, None, "", " ".join(notice).upper(),
              f"{NOTICES['MIT'][0]}. {NOTICES['CC-BY-4.0'][0]}."]
-    found = with_licenses(spark.createDataFrame(list(enumerate(texts)), "k int, text string")).orderBy("k").collect()
-    assert [[x.license for x in row.licenses] for row in found] == [
+    found = licences_of(spark, texts)
+    assert [[x.license for x in own] for own in found] == [
         ["BSD-3-Clause"], [], [], [], [], ["BSD-3-Clause"], ["CC-BY-4.0", "MIT"]]
-    assert found[0].licenses[0].first_word == 3000
+    assert found[0][0].first_word == 3000
+
+
+def test_similar_licences_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+           "version.")
+    cases = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        gnu.format("General Public License", 2): "GPL-2.0",
+        gnu.format("General Public License", 3): "GPL-3.0",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("Lesser General Public License", 3): "LGPL-3.0",
+        gnu.format("Affero General Public License", 3): "AGPL-3.0",
+        NOTICES["BSD-2-Clause"][0]: "BSD-2-Clause",
+        NOTICES["BSD-3-Clause"][0] + " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": "BSD-3-Clause",
+        NOTICES["0BSD"][0]: "0BSD",
+        NOTICES["ISC"][0] + ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES': "ISC",
+        NOTICES["MIT"][-1]: "MIT",
+        NOTICES["MIT-0"][0]: "MIT-0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    found = licences_of(spark, list(cases))
+    assert [[x.license for x in own] for own in found] == [[name] for name in cases.values()]
+
+
+def plain_licences(text: str) -> set[str]:
+    """Licences by comparing every notice with every window of a text that holds one notice at most."""
+    def tokens(x: str) -> list[str]:
+        return re.findall(r"[a-z0-9\x80-\U0010ffff]+", x.lower())
+
+    def shingles(x: list[str]) -> set[tuple[str, ...]]:
+        return {tuple(x[k:k + 5]) for k in range(len(x) - 4)}
+
+    words, best = tokens(text), (0, 0.0, "")
+    for name, notice in ((name, tokens(notice)) for name, notices in NOTICES.items() for notice in notices):
+        wanted, versions = shingles(notice), {x for x in notice if re.fullmatch("v?[0-9]+", x)}
+        for k in range(max(1, len(words) - 4)):
+            own = words[k:k + len(notice)]
+            common = len(wanted & shingles(own))
+            if (common >= 0.8 * len(wanted) and versions <= set(own)
+                    and set(own) & set(VARIANT_WORDS) <= set(notice)):
+                best = max(best, (common, common / len(wanted), name))
+    return {best[2]} - {""}
+
+
+def test_licences_equal_a_scan_of_all_windows(spark):
+    """Every notice between made-up sentences, whole and with up to two words replaced."""
+    pick, texts = random.Random(4), []
+    for notice in itertools.chain(*NOTICES.values()):
+        for edits in range(3):
+            words = notice.split()
+            for _ in range(edits):
+                words[pick.randrange(len(words))] = pick.choice(ENGLISH)
+            texts.append(" ".join([sentence(ENGLISH, 20, edits), *words, sentence(ENGLISH, 20, 9)]))
+    assert [{x.license for x in own} for own in licences_of(spark, texts)] == [plain_licences(text) for text in texts]
