@@ -119,7 +119,7 @@ def test_clean_texts_of_small_languages_stay(spark, count):
 
 def plain_perplexity(texts: list[str]) -> list[float]:
     """Bits a character of each text under a Kneser-Ney model of all texts, by its definition."""
-    holders = {}
+    texts, holders = [re.sub("[0-9]", "0", text) for text in texts], {}
     for text in texts:
         for k in range(len(text) - ORDER + 1):
             holders.setdefault(text[k:k + ORDER], []).append(text)
@@ -152,7 +152,7 @@ def plain_perplexity(texts: list[str]) -> list[float]:
 
 
 def test_perplexity_equals_a_plain_model(spark):
-    texts = [sentence(ENGLISH + GERMAN + ["漢字", "🎉", "друзья"], 40, k) for k in range(12)]
+    texts = [sentence(ENGLISH + GERMAN + ["漢字", "🎉", "друзья", "1984", "27"], 40, k) for k in range(12)]
     texts += [texts[0], "qqqqq zzzzz qqqqq zzzzz", "漢字漢字漢字漢字"]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").repartition(3)
     found = with_measures(rows, learn_model(rows)).orderBy("k").select("measures.log_perplexity").collect()
