@@ -18,8 +18,11 @@ from presspanel.operators.ordinal import global_ordinal
 from presspanel.operators.scan import BLOCK_BITS
 from presspanel.plans import articles as A
 from presspanel.plans import classifier as K
+from presspanel.plans import effects as E
 from presspanel.plans import panel as P
+from presspanel.plans import passages as S
 from presspanel.plans import political as L
+from presspanel.plans import positions as O
 from presspanel.plans import reports as R
 from presspanel.plans import reprints as N
 from presspanel.plans import text as X
@@ -307,6 +310,23 @@ def interview_coverage(spark: SparkSession, root: str, days: int = 7) -> DataFra
     return L.interview_coverage(tones, {w: read_table(spark, root, wave_table(w)) for w in WAVES}, days)
 
 
+def coverage_effect(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Whether the tone of political coverage before an interview moves candidate ratings."""
+    waves = {w: read_table(spark, root, wave_table(w)) for w in WAVES}
+    return E.coverage_effect(waves, interview_coverage(spark, root, days))
+
+
+def outlet_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Political position of every outlet, estimated from the words of its political articles."""
+    return O.outlet_positions(political_corpus(spark, root), read_table(spark, root, OUTLET_IDEOLOGY))
+
+
+def repeated_passages(spark: SparkSession, root: str, length: int = S.PASSAGE_WORDS,
+                      min_n: int = S.LEAST_ARTICLES) -> DataFrame:
+    """Passages of any length that an outlet prints in many of its articles."""
+    return S.repeated_passages(stored_articles(spark, root), length, min_n)
+
+
 def reprinted_text(spark: SparkSession, root: str, length: int = N.PASSAGE_WORDS) -> DataFrame:
     """How much of each article other outlets print too, and which outlets."""
     return N.reprinted_text(stored_articles(spark, root), length)

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["export_paragraphs", "section_review", "outlet_codes", "sentiment_lexicon", "survey_variables",
+TABLES = ["export_paragraphs", "section_review", "outlet_codes", "sentiment_lexicon", "outlet_ideology",
+          "survey_variables",
           "survey_value_labels", "panel_wave16", "panel_wave17", "panel_wave18",
           "panel_wave19", "panel_wave20"]
 
