@@ -8,6 +8,7 @@ import pytest
 
 from compare import diff, spark_rows
 from presspanel.jobs import articles as ja
+from presspanel.sources import tables
 
 
 @pytest.mark.parametrize("folder, bits", [("odd", 6), ("sf0.001", 4)])
@@ -28,3 +29,13 @@ def test_a_file_of_many_blocks(spark):
     found = ja.ArticleInputs(spark, raw=raw).articles()
     row = found.selectExpr("count(*)", "count(distinct art_no)", "min(art_no)", "max(art_no)", "count_if(text = 'Text.')").first()
     assert tuple(row) == (20_000, 20_000, 0, 19_999, 20_000)
+
+
+def test_tasks_grow_with_the_table_and_bodies_are_grouped_once(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(tables, "TASK_BYTES", 1 << 10)
+    tasks = tables.sorting_tasks(spark, tables.table_path(root, "export_paragraphs"))
+    plan = ja.ArticleInputs(spark, root).articles()._jdf.queryExecution().executedPlan().toString()
+    assert tasks > spark.sparkContext.defaultParallelism
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert plan.count("ObjectHashAggregate(") == 2  # partial and final
