@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from presspanel.sources.store import COMMIT_MARKER
+from presspanel.sources.tables import sorting_tasks
 
 #: Number of hash buckets the paragraph log is partitioned by, so that a batch
 #: reads back only the buckets of the files it touched.
@@ -113,8 +114,9 @@ class ArticleIngest:
         files = self.spark.read.schema(self.schema).parquet(logged).select("file_name").distinct()
         # At most LOG_BUCKETS small integers reach the driver.
         buckets = sorted(r[0] for r in files.select(_bucket()).distinct().collect())
-        log = self._paragraph_log(buckets).join(files, "file_name", "left_semi")
-        articles = ArticleInputs(self.spark, raw=log).articles()
+        # One short name for each export file; without the hint, paragraphs might be shuffled for this join.
+        log = self._paragraph_log(buckets).join(F.broadcast(files), "file_name", "left_semi")
+        articles = ArticleInputs(self.spark, raw=log, tasks=sorting_tasks(self.spark, self.log_dir)).articles()
         articles.write.mode("errorifexists").parquet(_attempt_dir(self.articles_dir, batch_id))
         files.write.mode("errorifexists").parquet(_attempt_dir(self.touched_dir, batch_id))
 
@@ -141,7 +143,12 @@ def start_ingest(spark: SparkSession, stream: DataFrame, state_dir: str,
 
 
 def paragraph_stream(spark: SparkSession, folder: str, schema, file_pattern: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
-    """Stream of paragraph rows from Parquet files landing in ``folder``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+                     files_per_batch: int | None = 1) -> DataFrame:
+    """Stream of paragraph rows from Parquet files landing in ``folder``.
+
+    A batch parses every export file that it touches from its first paragraph on. Where the
+    paragraphs of an export are spread over many Parquet files, pass None: a batch then takes
+    all files that wait, and each export is parsed once.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)

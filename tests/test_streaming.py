@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import hashlib
 import os
 import random
 
@@ -82,3 +84,15 @@ def test_rewritten_table_is_read_anew(spark, data_dir, scratch):
     found = ja.incremental_article_ingest(spark, scratch).select("file_name", "art_no", "text").collect()
     assert len(found) != before
     assert sorted(found, key=str) == sorted(ja.parse_articles(spark, scratch).select("file_name", "art_no", "text").collect(), key=str)
+
+
+def test_waiting_part_files_are_parsed_together(spark, scratch):
+    from presspanel.session import shared_dir
+
+    rows = _rows("a.DOCX", FILE_A) + _rows("b.DOCX", FILE_B)
+    folder = os.path.join(scratch, "export_paragraphs.parquet")
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(folder)
+    found = spark_rows(ja.incremental_article_ingest(spark, scratch))
+    assert found == spark_rows(ja.parse_articles(spark, scratch))
+    key = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    assert len(glob.glob(f"{shared_dir(spark)}/presspanel/ingest/{key}/*/articles/batch=*")) == 1
