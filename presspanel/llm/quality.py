@@ -3,9 +3,8 @@
 Perplexity comes from a 5-gram model over characters of any script, smoothed by
 modified Kneser-Ney. Spark counts the n-grams of all documents; those that occur in
 one text only are left out, so that no text vouches for itself. The model is kept as
-sorted arrays of n-grams with their values and grows with the corpus. If it has more
-than MOST_GRAMS n-grams, they are cut to the longest length that fits, which pairs
-of characters always do. A document is rejected if its perplexity lies far above or
+sorted arrays of n-grams with their values. It has the same form for a corpus of any
+size and grows with the number of different n-grams that texts share. A document is rejected if its perplexity lies far above or
 below the middle half of the different texts in its language: letter soup and
 shuffled words above, monotonous text below.
 """
@@ -17,19 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presspanel.llm import words as W
-from presspanel.session import job_dir, shared_dir
+from presspanel.session import job_dir
 from presspanel.sources.store import land
 from presspanel.sources.tables import read_table
 
 #: Characters of an n-gram, and bits that each takes in its number: the low bits of the code point, which tell
 #: apart all letters of one alphabet.
 ORDER, BITS = 5, 12
-#: Most n-grams of a model; there are no more different pairs of characters than this.
-MOST_GRAMS = 1 << 2 * BITS
 #: A task passes its counts on when it holds this many.
 COUNTS_HELD = 1 << 21
 #: The band reaches so many interquartile ranges above the upper quartile of the log perplexity, and at least
@@ -102,12 +99,8 @@ def count_grams(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(held)], names=names)
 
     counted = documents.select("text").mapInArrow(count, "gram long, n long, least int, greatest int")
-    return _added_up(counted, F.col("gram"))
-
-
-def _added_up(counted: DataFrame, gram: Column) -> DataFrame:
-    return counted.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.min("least").alias("least"),
-                                                   F.max("greatest").alias("greatest"))
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.min("least").alias("least"),
+                                       F.max("greatest").alias("greatest"))
 
 
 @dataclass(frozen=True)
@@ -148,14 +141,9 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> lis
 
 def learn_model(documents: DataFrame) -> list[Level]:
     """The model of all texts; with no n-gram that two texts share, all characters are equally likely."""
-    shared_dir(documents.sparkSession)
-    counted, order = count_grams(documents).checkpoint(), ORDER
-    shared = F.col("least") != F.col("greatest")
-    while order > 2 and counted.where(shared).count() > MOST_GRAMS:
-        order -= 1
-        counted = _added_up(counted, F.col("gram").bitwiseAND((1 << BITS * order) - 1)).checkpoint()
-    found = counted.where(shared).select("gram", "n").toArrow().sort_by("gram")
-    return kneser_ney(found["gram"].to_numpy(), found["n"].to_numpy(), order)
+    shared = count_grams(documents).where(F.col("least") != F.col("greatest"))
+    found = shared.select("gram", "n").toArrow().sort_by("gram")
+    return kneser_ney(found["gram"].to_numpy(), found["n"].to_numpy())
 
 
 def _find(wanted: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from presspanel.llm import quality
 from presspanel.llm.language import LanguageModel, learn_languages, with_language
 from presspanel.llm.licenses import NOTICES, VARIANT_WORDS, with_licenses
 from presspanel.llm.packing import fullest, pack_documents
@@ -167,6 +168,13 @@ def test_model_probabilities_add_up(spark):
     assert learn_model(rows.limit(0))[0].grams.size == 0
 
 
+def test_n_grams_keep_their_length_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MOST_GRAMS", 10, raising=False)
+    texts = [sentence(ENGLISH, 50, k) for k in range(9)]
+    model = learn_model(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert len(model) == ORDER and len(model[-1].grams) > 10
+
+
 @pytest.mark.parametrize("first, letters", [(0x430, 32), (0x3B1, 25), (0x4E00, 3000), (0x61, 26)])
 def test_nonsense_is_rejected_in_every_script(spark, first, letters):
     """Made-up words of one script, and texts of the same letters in random order."""
