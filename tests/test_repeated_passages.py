@@ -10,7 +10,8 @@ from collections import defaultdict
 import pytest
 
 from presspanel.jobs import articles as ja
-from presspanel.plans.passages import repeated_passages
+from presspanel.plans.passages import chain_links, repeated_passages, repeated_starts
+from presspanel.session import shared_dir
 
 SCHEMA = "file_name string, art_no long, title string, publication string, date date, text string"
 
@@ -68,3 +69,13 @@ def test_whole_tables(spark, data_dir, folder):
     for row in got:
         assert row.n_words == len(row.passage.split(" ")) >= 8
         assert row.n_articles == sum(p == row.publication and f" {row.passage} " in line for p, line in lined) >= 3
+
+
+def test_a_notice_in_many_articles_is_looked_at_once(spark):
+    notice = " ".join(f"wort{chr(97 + k)}" for k in range(20))
+    rows = [("f", k, "t", "A", None, f"anfang{chr(97 + k)} {notice}") for k in range(12)]
+    articles = spark.createDataFrame(rows, "file_name string, art_no long, title string, publication string, date date, text string")
+    shared_dir(spark)
+    starts = repeated_starts(articles, 8, 10, tasks=3).checkpoint()
+    assert [r.weight for r in starts.collect()] == [12]
+    assert [(r.word, r.last, r.n) for r in chain_links(starts).collect()] == [(1, 13, 12)]
