@@ -12,6 +12,7 @@ from presspanel.jobs import articles as ja
 from presspanel.jobs import panel as jp
 from presspanel.plans import articles as A
 from presspanel.session import shared_dir
+from presspanel.sources import store
 from test_articles_golden import root  # the module's small export files, built by the test
 
 
@@ -87,3 +88,8 @@ def test_harmonize_panel_writes_panel_codebook_and_labels(spark, data_dir):
     repaired = max(glob.glob(os.path.join(base, "repaired_codebook", "*")), key=os.path.getmtime)
     for table in ("value_labels", "variables"):
         assert glob.glob(os.path.join(repaired, table, "v*", "_SUCCESS"))
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    store.write_snapshot(spark.createDataFrame([("text",)], "text string"), scratch)
+    assert glob.glob(f"{scratch}/*/*.zstd.parquet")
